@@ -115,30 +115,45 @@ def coalesce_savings(spark: SparkSession, data_dir: str, delay_ms: int = HOUR_MS
 
 def pending_table_merge(spark: SparkSession, data_dir: str, as_of_ms: int = SNAPSHOT_AT,
                         delay_ms: int = DAY_MS, batch_ms: int = HOUR_MS) -> DataFrame:
-    """Maintain a coalesced pending table by merging arrival batches in order.
+    """The coalesced pending table after merging every hourly arrival batch up to an instant.
+
+    Merging batch after batch (:func:`merge_batches`) and evicting entries
+    released by each batch end leaves exactly the open cycles of the cycle rule
+    over all rows arrived so far: an evicted entry's release is at or before
+    the batch end, so any later row would have opened a new cycle anyway. The
+    whole replay is therefore one pass of the cycle fold, and the table as it
+    stood after any batch is the same fold cut at that batch's end
+    (:func:`pending_table_after`).
+    """
+    rows = _cycle_input(spark, data_dir, delay_ms)
+    return pending_table_after(rows, as_of_ms).select("fingerprint", "value", "ts_ms", "release_ms", "members")
+
+
+def pending_table_after(rows: DataFrame, until_ms: int) -> DataFrame:
+    """The coalesced pending table once every row arrived by ``until_ms`` is merged and due entries evicted."""
+    arrived = rows.where(F.col("arrival_ms") <= F.lit(until_ms))
+    c = coalesce.cycles(arrived, carry=("partition", "offset", "value", "ts_ms"))
+    return c.where(F.col("release_ms") > F.lit(until_ms))
 
-    Each batch (a whole UTC hour of arrivals) is folded into the table by
-    fingerprint, continuing each fingerprint's open cycle; entries released by
-    the batch end are evicted; and the result is committed as the table's next
-    version, readable after every batch.
+
+def merge_batches(spark: SparkSession, rows: DataFrame, table_path: str, until_ms: int,
+                  batch_ms: int = HOUR_MS) -> DataFrame:
+    """Merge arrival batches into a versioned pending table one at a time, as an hourly job would.
+
+    Each batch is folded in by fingerprint (:func:`merge_pending`), entries
+    released by the batch end are evicted, and the result is committed as the
+    table's next version, readable after every batch.
     """
-    rows = _cycle_input(spark, data_dir, delay_ms).where(F.col("arrival_ms") <= F.lit(as_of_ms))
-    rows = rows.withColumn("_batch", F.floor(F.col("arrival_ms") / F.lit(batch_ms)).cast("bigint"))
-    path = work_dir(spark, "pending-table")
-    staged = f"{path}/_batches"
+    rows = rows.where(F.col("arrival_ms") <= F.lit(until_ms)).withColumn(
+        "_batch", F.floor(F.col("arrival_ms") / F.lit(batch_ms)).cast("bigint"))
+    staged = f"{table_path}_batches"
     rows.write.partitionBy("_batch").parquet(staged)
     batches = [r[0] for r in spark.read.parquet(staged).select("_batch").distinct().orderBy("_batch").collect()]
-    table_path = f"{path}/table"
     for b in batches:
-        batch_end = (b + 1) * batch_ms
         batch = spark.read.parquet(f"{staged}/_batch={b}")
-        state = read_latest(spark, table_path)
-        merged = merge_pending(batch, state, min(batch_end, as_of_ms))
+        merged = merge_pending(batch, read_latest(spark, table_path), min((b + 1) * batch_ms, until_ms))
         commit(merged, spark, table_path)
-    final = read_latest(spark, table_path)
-    return final.where(F.col("release_ms") > F.lit(as_of_ms)).select(
-        "fingerprint", "value", "ts_ms", "release_ms", "members"
-    )
+    return read_latest(spark, table_path)
 
 
 def merge_pending(batch: DataFrame, state: DataFrame | None, batch_end_ms: int) -> DataFrame:
