@@ -13,6 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BOM = "﻿"
 
@@ -65,3 +66,22 @@ def read_line_files(spark: SparkSession, root: str, streaming: bool = False, **o
 
 def _escape(text: str) -> str:
     return re.escape(text)
+
+
+LINE_RECORD_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
+
+def read_line_records(spark: SparkSession, root: str, streaming: bool = False, format: str = "json",
+                      **options) -> DataFrame:
+    """Read landed line records (file_name, line_no, line) with a declared schema.
+
+    This is the landing form of dropped files whose lines may themselves hold
+    newlines; each file of records is picked up once by a stream.
+    """
+    reader = spark.readStream if streaming else spark.read
+    return (reader.schema(LINE_RECORD_SCHEMA).format(format).option("recursiveFileLookup", "true")
+            .options(**options).load(root))

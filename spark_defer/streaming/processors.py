@@ -68,22 +68,21 @@ class CycleProcessor(StatefulProcessor):
         pass
 
 
-class FirstDeliveryProcessor(StatefulProcessor):
-    """Pass each (partition, offset) once, at its earliest arrival; remember it for good."""
+def first_delivery_fn(columns):
+    """Group function for ``applyInPandasWithState``: pass an offset's first delivery only."""
+    columns = list(columns)
 
-    def __init__(self, columns):
-        self.columns = list(columns)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "arrival_ms LONG")
-
-    def handleInputRows(self, key, rows, timerValues):
-        if self.seen.exists():
+    def run(key, batches, state):
+        if state.exists:
             return
-        pdf = pd.concat(list(rows), ignore_index=True)
-        first = pdf.sort_values(["_arrival_us"], kind="stable").head(1)
-        self.seen.update((int(first["arrival_ms"].iloc[0]),))
-        yield first[self.columns]
+        best = None
+        for pdf in batches:
+            top = pdf.sort_values(["arrival_ms"], kind="stable").head(1)
+            if best is None or int(top["arrival_ms"].iloc[0]) < int(best["arrival_ms"].iloc[0]):
+                best = top
+        if best is None or best.empty:
+            return
+        state.update((int(best["arrival_ms"].iloc[0]),))
+        yield best[columns]
 
-    def close(self) -> None:
-        pass
+    return run
