@@ -82,3 +82,33 @@ def resume_delay_change(spark: SparkSession, data_dir: str, run_id: int = 1) ->
     ).withColumn("shift_ms", F.col("release_current_ms") - F.col("release_stored_ms")).withColumn(
         "changed", F.col("shift_ms") != 0
     )
+
+
+STATE_ORPHANS_SQL = """
+SELECT coalesce(s.record_key, p.record_key) AS record_key,
+       coalesce(s.partition, p.partition) AS partition,
+       CASE WHEN p.record_key IS NULL THEN 'no_payload'
+            WHEN s.record_key IS NULL THEN 'no_schedule'
+            ELSE 'tombstone' END AS kind
+FROM schedule_rows s FULL OUTER JOIN stored_payloads p
+  ON s.record_key = p.record_key AND s.partition = p.partition
+WHERE p.record_key IS NULL OR s.record_key IS NULL OR p.payload IS NULL
+"""
+
+RESUME_DELAY_CHANGE_SQL = """
+WITH r AS (SELECT epoch_us(started) // 1000 AS R, delay_ms AS D FROM runs WHERE run_id = 1)
+SELECT record_key, partition,
+       greatest(record_ms + interval_ms, R + 1) AS release_stored_ms,
+       greatest(record_ms + D, R + 1) AS release_current_ms,
+       greatest(record_ms + D, R + 1) - greatest(record_ms + interval_ms, R + 1) AS shift_ms,
+       greatest(record_ms + D, R + 1) <> greatest(record_ms + interval_ms, R + 1) AS changed
+FROM schedule_rows, r
+"""
+
+RESUME_PENDING_SQL = """
+WITH r AS (SELECT epoch_us(started) // 1000 AS R, delay_ms AS D FROM runs WHERE run_id = 1)
+SELECT s.record_key AS fingerprint, s.partition, p.payload AS value, s.record_ms AS ts_ms,
+       R AS scheduled_ms, D AS delay_ms, greatest(s.record_ms + D, R + 1) AS release_ms
+FROM schedule_rows s LEFT JOIN stored_payloads p
+  ON s.record_key = p.record_key AND s.partition = p.partition, r
+"""
