@@ -90,6 +90,9 @@ def cycles(rows: DataFrame, key: str = "fingerprint", arrival: str = "arrival_ms
     ``carry`` columns of the cycle's last member, and the ``first_carry``
     columns of its first member (prefixed ``first_``).
 
+    Rows need an arrival and a release time; rows missing either cannot be
+    placed in a cycle and are not passed to the fold.
+
     ``state`` optionally gives each key's open cycle from an earlier run
     (columns ``key, cycle_no, members, first_arrival_ms, release_ms`` and the
     carry columns); the rows then continue that cycle.
@@ -103,7 +106,7 @@ def cycles(rows: DataFrame, key: str = "fingerprint", arrival: str = "arrival_ms
     out_schema = T.StructType(out_fields)
     cols = [key, arrival, release, *dict.fromkeys([*order, *carry, *first_carry])]
     cols = list(dict.fromkeys(cols))
-    data = rows.select(*cols)
+    data = rows.select(*cols).where(F.col(arrival).isNotNull() & F.col(release).isNotNull())
     state_cols = None
     sort_cols = [key, arrival, *order]
     if state is not None:
