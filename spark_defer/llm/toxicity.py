@@ -153,19 +153,25 @@ class Restorer:
         return " ".join(map(self.tokens.__getitem__, text.split(" ")))
 
 
+def features(words: list[bytes]) -> set[bytes]:
+    """The distinct words, and their stems: the first four bytes and a star."""
+    distinct = set(words)
+    return distinct | {word[:4] + b"*" for word in distinct}
+
+
 class WordRegression:
-    """Logistic regression over the presence of words."""
+    """Logistic regression over the presence of words and stems."""
 
     def __init__(self, weights: dict[bytes, float], bias: float):
         self.weights, self.bias = weights, bias
 
     def score(self, words: list[bytes]) -> float:
-        return float(sigmoid(np.float64(self.bias + sum(self.weights[x] for x in self.weights.keys() & set(words)))))
+        return float(sigmoid(np.float64(self.bias + sum(self.weights[x] for x in self.weights.keys() & features(words)))))
 
 
 def fit(texts: list[list[bytes]], labels: np.ndarray) -> WordRegression:
     """Choose the words by the chi-squared statistic of their presence, then fit their weights by Newton's method."""
-    present = [set(words) for words in texts]
+    present = [features(words) for words in texts]
     total, toxic = Counter(x for words in present for x in words), Counter()
     for words, label in zip(present, labels):
         if label:
