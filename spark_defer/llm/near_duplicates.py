@@ -38,6 +38,8 @@ SLOTS = 127  # a prime, so that every stride visits all slots
 BANDS, ROWS = 25, 5
 #: Counters of the table that ranks shingles by rarity; its size does not grow with the data.
 RARITY = 1 << 20
+PARTS = 64
+COUNTERS = "part int, counts array<long>"
 
 
 def shingles(text: str | None, hashes) -> np.ndarray:
@@ -140,8 +142,11 @@ def _counters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for items in batch["items"]:
             np.add.at(total, items & (RARITY - 1), 1)
-    used = np.flatnonzero(total)
-    yield pd.DataFrame({"counter": used, "n": total[used]})
+    yield pd.DataFrame({"part": range(PARTS), "counts": list(total.reshape(PARTS, -1))})
+
+
+def _summed(parts: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"part": parts["part"].iloc[:1], "counts": [np.sum(list(parts["counts"]), axis=0)]})
 
 
 def _prefixes(rarity):
@@ -165,10 +170,11 @@ def _prefixes(rarity):
 def _other_pairs(open_sets: DataFrame) -> DataFrame:
     """Pairs of different components that may still be linked, by the rarest shingles of each set."""
     spark = open_sets.sparkSession
-    counts = np.zeros(RARITY, np.int64)
-    found = open_sets.mapInPandas(_counters, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    found = found.toPandas()
-    counts[found["counter"].to_numpy(np.int64)] = found["n"]
+    parts = open_sets.mapInPandas(_counters, COUNTERS).groupBy("part").applyInPandas(_summed, COUNTERS)
+    counts = np.zeros((PARTS, RARITY // PARTS), np.int64)
+    for part in parts.toLocalIterator():
+        counts[part["part"]] = part["counts"]
+    counts = counts.ravel()
     schema = "item long, id long, component long, n int, at int"
     rows = saved(open_sets.mapInPandas(_prefixes(spark.sparkContext.broadcast(counts)), schema), "prefixes")
     # every pair of two components has a member outside the item's most frequent one
