@@ -57,9 +57,9 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
-    pairs = tokens.tokenizer(spark)
+    pairs, table = tokens.tokenizer(spark)
     encoded = tokens.with_ids(docs.select("doc_id", "text"), pairs)
-    same = tokens.decoded(F.col("ids"), pairs) == F.coalesce("text", F.lit(""))
+    same = tokens.decoded(F.col("ids"), table) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), same.alias("decodes"))
 
 

@@ -83,8 +83,8 @@ def license_spans(docs: DataFrame) -> DataFrame:
     # the templates are a fixed list of a few hundred pairs
     votes = pairs.join(F.broadcast(templates(docs.sparkSession)), "pair").withColumn("diagonal", F.col("at") - F.col("start"))
     place = ["doc_id", "template", "label", "base", "pairs"]
-    votes = votes.groupBy(*place, "diagonal").agg(
-        F.countDistinct("start").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+    votes = saved(votes.groupBy(*place, "diagonal").agg(
+        F.countDistinct("start").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")), "license-votes")
 
     # a short template must have all pairs on one diagonal; parts of a longer one may lie on neighbouring diagonals
     short = F.col("pairs") < WHOLE

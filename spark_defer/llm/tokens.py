@@ -70,11 +70,7 @@ class BytePairs:
         self.ends, self.beginnings = (PerWord(lambda x, side=side: self._border(x, side)) for side in (2, 1))
         self.compatible = PerWord(self._fits)
         self.pieces = PerWord(lambda piece: np.array(self.encode_piece(piece), np.int32).tobytes())
-        words = [self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)]
-        self.bytes = np.frombuffer(b"".join(words), np.uint8)
-        self.lengths = [len(x) for x in words]
-        self.sizes = np.array(self.lengths)
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.lengths = {i: len(word) for i, word in self.tokens.items()}
 
     def __reduce__(self):
         return BytePairs, (self.spec,)
@@ -133,6 +129,16 @@ class BytePairs:
                 ids.extend(map(self.pieces.__getitem__, split(part)))
         return np.frombuffer(b"".join(ids), np.int32)
 
+
+class OffsetTable:
+    """The bytes of all tokens in one buffer, with the place of each."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        words = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.bytes = np.frombuffer(b"".join(words), np.uint8)
+        self.sizes = np.array([len(x) for x in words])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
     def decode(self, ids: np.ndarray) -> str:
         sizes = self.sizes[ids]
         ends = np.cumsum(sizes)
@@ -142,9 +148,10 @@ class BytePairs:
 
 
 def tokenizer(spark: SparkSession, path: str | None = None):
-    """The vocabulary of a tokenizers JSON file, sent to the executors; by default byte_bpe_50k.json in TOKENIZER_DIR."""
+    """Broadcast encoder and decoder of a tokenizers JSON file; by default byte_bpe_50k.json in TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(BytePairs(file.read()))
+        pairs = BytePairs(file.read())
+    return spark.sparkContext.broadcast(pairs), spark.sparkContext.broadcast(OffsetTable(pairs.tokens))
 
 
 def with_ids(docs: DataFrame, pairs) -> DataFrame:
@@ -156,20 +163,20 @@ def with_ids(docs: DataFrame, pairs) -> DataFrame:
     return docs.withColumn("ids", F.pandas_udf(encode, "array<int>")(F.col("text").cast("string")))
 
 
-def decoded(ids, pairs):
+def decoded(ids, table):
     """The text of a column of token ids."""
 
     def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([pairs.value.decode(row) for row in rows], dtype=object)
+        return pd.Series([table.value.decode(row) for row in rows], dtype=object)
 
     return F.pandas_udf(decode, "string")(ids)
 
 
 def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of the documents table, with digests of the ids and of the text decoded from them."""
-    pairs = tokenizer(spark)
+    pairs, table = tokenizer(spark)
     encoded = with_ids(documents(spark, data_dir).select("doc_id", "text"), pairs).select("doc_id", "ids")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), pairs), 256).alias("decoded_sha256"),
+        F.sha2(decoded(F.col("ids"), table), 256).alias("decoded_sha256"),
     )
