@@ -18,23 +18,30 @@ text.
 from __future__ import annotations
 
 import json
+import re
 import sys
-from decimal import Decimal
+from json.decoder import scanstring
 
 BOM = "﻿"
 
-# Numbers with more digits than this are kept in normalised scientific form
-# instead of being expanded into a plain integer.
-_MAX_PLAIN_DIGITS = 100_000
+# An integer whose plain text would be longer cannot be held; its payload is rejected with REASON_NUMBER.
+MAX_TEXT = 100_000_000
+# Integers of more digits are kept as text, as reading them as numbers takes quadratic time.
+_LONG_INTEGER = 4000
 
 REASON_NULL = "null_value"
 REASON_MALFORMED = "malformed_json"
 REASON_ROOT = "root_not_object"
 REASON_INPUTS = "inputs_not_object"
+REASON_NUMBER = "number_too_large"
+
+
+class NumberTooLarge(Exception):
+    """An integer whose plain decimal text no string can hold."""
 
 
 class _Number:
-    """A non-integral JSON number, kept as its exact normalised decimal text."""
+    """A JSON number that is no integer or a very long one, kept as its exact normalised decimal text."""
 
     __slots__ = ("text",)
 
@@ -51,42 +58,37 @@ class _Number:
 _seen_fraction = [False]
 
 
+def _parse_int(text: str):
+    return int(text) if len(text) < _LONG_INTEGER else _long(text)
+
+
+def _long(text: str) -> _Number:
+    _seen_fraction[0] = True
+    return _Number(text)
+
+
 def _parse_float(text: str):
-    d = Decimal(text)
-    sign, digits, exponent = d.as_tuple()
+    """The value of a number with a fraction or an exponent, worked out on its digits."""
+    mantissa, _, power = text.lower().partition("e")
+    whole, _, fraction = mantissa.lstrip("-").partition(".")
+    digits = (whole + fraction).lstrip("0")
+    coeff = digits.rstrip("0")
+    if not coeff:
+        return 0
+    exponent = int(power or 0) - len(fraction) + len(digits) - len(coeff)
+    sign, n = "-" if text[0] == "-" else "", len(coeff)
     if exponent >= 0:
-        if len(digits) + exponent <= _MAX_PLAIN_DIGITS:
-            return int(d)
-    else:
-        frac = digits[exponent:] if -exponent <= len(digits) else digits
-        if all(x == 0 for x in frac):
-            return int(d)
-    _seen_fraction[0] = True
-    return _Number(_normalise(d))
-
-
-def _normalise(d: Decimal) -> str:
-    sign, digits, exponent = d.as_tuple()
-    # strip trailing zeros of the coefficient
-    digits = list(digits)
-    while len(digits) > 1 and digits[-1] == 0:
-        digits.pop()
-        exponent += 1
-    coeff = "".join(map(str, digits))
-    n = len(coeff)
+        if n + exponent > MAX_TEXT:
+            raise NumberTooLarge
+        return _parse_int(sign + coeff + "0" * exponent)
     point = n + exponent  # position of the decimal point in coeff
-    if exponent >= 0:
-        body = coeff + "0" * exponent if n + exponent <= 40 else None
-    elif point > 0:
+    if point > 0:
         body = coeff[:point] + "." + coeff[point:]
     elif point > -20:
         body = "0." + "0" * (-point) + coeff
     else:
-        body = None
-    if body is None:
-        mant = coeff[0] + ("." + coeff[1:] if n > 1 else "")
-        body = f"{mant}E{point - 1}"
-    return ("-" if sign else "") + body
+        body = coeff[0] + ("." + coeff[1:] if n > 1 else "") + f"E{point - 1}"
+    return _long(sign + body)
 
 
 def _reject_constant(name: str):
@@ -95,7 +97,7 @@ def _reject_constant(name: str):
 
 def make_decoder() -> json.JSONDecoder:
     """A strict decoder: exact numbers, no NaN or Infinity."""
-    return json.JSONDecoder(parse_float=_parse_float, parse_constant=_reject_constant)
+    return json.JSONDecoder(parse_float=_parse_float, parse_int=_parse_int, parse_constant=_reject_constant)
 
 
 _encode_string = json.encoder.encode_basestring  # escapes only quote, backslash, < U+0020
@@ -105,29 +107,97 @@ def parse(text: str, decoder: json.JSONDecoder | None = None):
     """Parse one payload text strictly; raise ValueError when it is not one JSON value."""
     if text.startswith(BOM):
         text = text[1:]
-    return (decoder or make_decoder()).decode(text)
+    try:
+        return (decoder or make_decoder()).decode(text)
+    except RecursionError:
+        return _parse_deep(text)
+
+
+_TOKEN = re.compile(
+    r'[ \t\n\r]*(?:(?P<mark>[\[\]{},:"])|(?P<number>-?(?:0|[1-9][0-9]*)(?P<float>(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?))'
+    r"|(?P<word>true|false|null)|(?P<end>$(?!\n)))")
+_WORDS = {"true": True, "false": False, "null": None}
+
+
+def _parse_deep(text: str):
+    """The same for a text nested too deeply for the decoder, with a stack of open arrays and objects."""
+    root: list = []
+    stack, keys, at, want = [root], [], 0, "value"
+    while True:
+        token = _TOKEN.match(text, at)
+        if not token:
+            raise ValueError("not JSON")
+        at, mark, top = token.end(), token["mark"], stack[-1]
+        if want == "done":
+            if token["end"] is None:
+                raise ValueError("text after the value")
+            return root[0]
+        if mark == '"' and want in ("value", "first", "key", "first key"):
+            value, at = scanstring(text, at, True)
+            if "key" in want:
+                keys.append(value)
+                want = "colon"
+                continue
+        elif mark == ":" and want == "colon":
+            want = "value"
+            continue
+        elif mark == "," and want == "next":
+            want = "key" if isinstance(top, dict) else "value"
+            continue
+        elif mark == ("}" if isinstance(top, dict) else "]") and want in ("next", "first", "first key") and len(stack) > 1:
+            stack.pop()
+            want = "next" if len(stack) > 1 else "done"
+            continue
+        elif mark in ("[", "{") and want in ("value", "first"):
+            value = {} if mark == "{" else []
+        elif mark is None and token["end"] is None and want in ("value", "first"):
+            number = token["number"]
+            value = _WORDS[token["word"]] if number is None else (_parse_float if token["float"] else _parse_int)(number)
+        else:
+            raise ValueError("not JSON")
+        if isinstance(top, dict):
+            top[keys.pop()] = value
+        else:
+            top.append(value)
+        if mark in ("[", "{"):
+            stack.append(value)
+            want = "first key" if mark == "{" else "first"
+        else:
+            want = "next" if len(stack) > 1 else "done"
 
 
 def _dump_slow(obj) -> str:
-    if isinstance(obj, dict):
-        return "{" + ",".join(
-            _encode_string(k) + ":" + _dump_slow(obj[k]) for k in sorted(obj)
-        ) + "}"
-    if isinstance(obj, list):
-        return "[" + ",".join(_dump_slow(v) for v in obj) + "]"
-    if isinstance(obj, _Number):
-        return obj.text
-    if isinstance(obj, str):
-        return _encode_string(obj)
-    return json.dumps(obj)
+    """Canonical text of a value of any depth; the stack holds values and finished pieces of text, last first."""
+    parts, stack = [], [(False, obj)]
+    while stack:
+        finished, item = stack.pop()
+        if finished:
+            parts.append(item)
+        elif isinstance(item, dict):
+            stack.append((True, "}"))
+            for i, key in reversed(list(enumerate(sorted(item)))):
+                stack += [(False, item[key]), (True, ("," if i else "") + _encode_string(key) + ":")]
+            parts.append("{")
+        elif isinstance(item, list):
+            stack.append((True, "]"))
+            for i in range(len(item) - 1, -1, -1):
+                stack += [(False, item[i]), (True, "," if i else "")]
+            parts.append("[")
+        elif isinstance(item, _Number):
+            parts.append(item.text)
+        else:
+            parts.append(_encode_string(item) if isinstance(item, str) else json.dumps(item))
+    return "".join(parts)
 
 
 def dump(obj, has_fraction: bool) -> str:
     """Write a decoded value as canonical text."""
-    if has_fraction:
+    try:
+        out = None if has_fraction else json.dumps(obj, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
+    except RecursionError:
+        out = None
+    if out is None:
         out = _dump_slow(obj)
-    else:
-        out = json.dumps(obj, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
     try:
         out.encode("utf-8")
     except UnicodeEncodeError:
@@ -169,8 +239,10 @@ def decode(text, decoder: json.JSONDecoder | None = None):
     _seen_fraction[0] = False
     try:
         obj = parse(text, decoder)
-    except (ValueError, RecursionError):
+    except ValueError:
         return REASON_MALFORMED, None, None, None
+    except NumberTooLarge:
+        return REASON_NUMBER, None, None, None
     frac = _seen_fraction[0]
     rtype = root_type(obj)
     canonical = dump(obj, frac)
@@ -190,23 +262,21 @@ def paths(text, decoder: json.JSONDecoder | None = None):
     """
     try:
         obj = parse(text, decoder)
-    except (ValueError, RecursionError):
+    except (ValueError, NumberTooLarge):
         return None
     found = set()
 
-    def walk(value, path):
+    stack = [(obj, None)]
+    while stack:
+        value, path = stack.pop()
         t = root_type(value)
         if path is not None:
             found.add((path, t))
         if t == "object":
-            for k, v in value.items():
-                walk(v, k if path is None else path + "." + k)
+            stack += [(v, k if path is None else path + "." + k) for k, v in value.items()]
         elif t == "array":
             child = "[*]" if path is None else path + "[*]"
-            for v in value:
-                walk(v, child)
-
-    walk(obj, None)
+            stack += [(v, child) for v in value]
     return sorted(found)
 
 

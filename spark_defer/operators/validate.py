@@ -17,10 +17,9 @@ def validate(records: DataFrame, value: str = "value", on_error: str = "quaranti
     """
     checked = with_payload(records, value)
     if on_error == "fail":
-        checked = checked.withColumn(
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("rejected payload: "), F.col("reason")))),
-        ).withColumn("valid", F.lit(True))
+        # in a filter, so that the check also runs when nothing reads the column
+        failure = F.raise_error(F.concat(F.lit("rejected payload: "), F.col("reason"))).cast("boolean")
+        checked = checked.filter(F.when(F.col("reason").isNotNull(), failure).otherwise(F.lit(True)))
     elif on_error != "quarantine":
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     return checked

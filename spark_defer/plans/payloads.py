@@ -52,7 +52,7 @@ FLAT_FIELDS = [
 
 def payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documented payload fields of valid records as typed columns, read before marking."""
-    v = valid_records(spark, data_dir).select(*KEYS, F.parse_json("canonical").alias("_v"))
+    v = valid_records(spark, data_dir).select(*KEYS, F.try_parse_json("canonical").alias("_v"))
     return v.select(*KEYS, *[typed_field(F.col("_v"), p, k).alias(name) for p, name, k in FLAT_FIELDS])
 
 

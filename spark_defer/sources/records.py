@@ -40,13 +40,14 @@ RECORD_COLUMNS = ["partition", "offset", "key", "value", "ts_ms", "arrival_ms",
 def read_topic_table(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
     """Read a landed topic table (parquet) with its declared schema; no inference.
 
-    A stream reads a folder; a path naming one ``.parquet`` file is streamed
+    A stream reads a folder; a path naming one file is streamed
     from its folder with a file-name filter.
     """
     if not streaming:
         return spark.read.schema(TOPIC_SCHEMA).options(**options).parquet(path)
     reader = spark.readStream.schema(TOPIC_SCHEMA).options(**options)
-    if path.endswith(".parquet"):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
