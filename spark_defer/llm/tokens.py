@@ -154,29 +154,23 @@ def tokenizer(spark: SparkSession, path: str | None = None):
     return spark.sparkContext.broadcast(pairs), spark.sparkContext.broadcast(OffsetTable(pairs.tokens))
 
 
-def with_ids(docs: DataFrame, pairs) -> DataFrame:
-    """All columns of ``docs`` and ``ids``, the token ids of ``text``; a column named ``ids`` gives way to the new one."""
+def with_tokens(docs: DataFrame, pairs, table) -> DataFrame:
+    """All columns of ``docs`` and ``tokens``: the ids of ``text`` and the text decoded from them; such a column gives way.
 
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([pairs.value.encode(text) for text in texts], dtype=object)
+    Both are made in one pass, so that a task needs only one Python worker.
+    """
 
-    return docs.withColumn("ids", F.pandas_udf(encode, "array<int>")(F.col("text").cast("string")))
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        ids = [pairs.value.encode(text) for text in texts]
+        decoded = [table.value.decode(row) for row in ids]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
 
-
-def decoded(ids, table):
-    """The text of a column of token ids."""
-
-    def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([table.value.decode(row) for row in rows], dtype=object)
-
-    return F.pandas_udf(decode, "string")(ids)
+    return docs.withColumn("tokens", F.pandas_udf(encode, "ids array<int>, decoded string")(F.col("text").cast("string")))
 
 
 def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of the documents table, with digests of the ids and of the text decoded from them."""
-    pairs, table = tokenizer(spark)
-    encoded = with_ids(documents(spark, data_dir).select("doc_id", "text"), pairs).select("doc_id", "ids")
+    encoded = with_tokens(documents(spark, data_dir).select("doc_id", "text"), *tokenizer(spark))
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), table), 256).alias("decoded_sha256"),
-    )
+        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("tokens.ids", ","), 256).alias("ids_sha256"), F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
