@@ -57,9 +57,8 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
-    encoded = tokens.with_tokens(docs.select("doc_id", "text"), *tokens.tokenizer(spark))
-    same = F.col("tokens.decoded") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "tokens.ids", F.size("tokens.ids").alias("n_tokens"), same.alias("decodes"))
+    encoded = tokens.tokenized(docs, *tokens.tokenizer(spark))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.col("exact").alias("decodes"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -22,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_defer.llm.common import PerWord, documents
+from spark_defer.llm.common import PerWord, documents, slices
 
 #: The public split pattern of byte-level vocabularies.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -154,23 +155,25 @@ def tokenizer(spark: SparkSession, path: str | None = None):
     return spark.sparkContext.broadcast(pairs), spark.sparkContext.broadcast(OffsetTable(pairs.tokens))
 
 
-def with_tokens(docs: DataFrame, pairs, table) -> DataFrame:
-    """All columns of ``docs`` and ``tokens``: the ids of ``text`` and the text decoded from them; such a column gives way.
+def tokenized(docs: DataFrame, pairs, table) -> DataFrame:
+    """(doc_id, ids, decoded, exact): token ids, the text decoded from them, and whether it is the document's text.
 
-    Both are made in one pass, so that a task needs only one Python worker.
+    Results leave the task in small pieces, so that long texts need little memory.
     """
 
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        ids = [pairs.value.encode(text) for text in texts]
-        decoded = [table.value.decode(row) for row in ids]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches, 1_000_000):
+            ids = [pairs.value.encode(text) for text in batch["text"]]
+            decoded = [table.value.decode(row) for row in ids]
+            exact = [a == (b or "") for a, b in zip(decoded, batch["text"])]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "ids": ids, "decoded": decoded, "exact": exact})
 
-    return docs.withColumn("tokens", F.pandas_udf(encode, "ids array<int>, decoded string")(F.col("text").cast("string")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInPandas(encode, "doc_id long, ids array<int>, decoded string, exact boolean")
 
 
 def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of the documents table, with digests of the ids and of the text decoded from them."""
-    encoded = with_tokens(documents(spark, data_dir).select("doc_id", "text"), *tokenizer(spark))
-    return encoded.select(
-        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("tokens.ids", ","), 256).alias("ids_sha256"), F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
+    return tokenized(documents(spark, data_dir), *tokenizer(spark)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -107,10 +107,10 @@ def test_tokens_match_the_public_library(docs, spark):
     pairs, table = tokens.tokenizer(spark)
     own = tokenizers.Tokenizer.from_str(pairs.value.spec)
     texts = ["It's 12 o'clock<|endoftext|>  now\n\n", "aaaaaaaaa  bb", "日本語 😀 ümlaut x", "====", None, "", "z" * 3000]
-    rows = tokens.with_tokens(docs(list(enumerate(texts))), pairs, table).select("doc_id", "tokens.*")
+    rows = tokens.tokenized(docs(list(enumerate(texts))), pairs, table)
     for row in rows.collect():
         text = texts[row.doc_id] or ""
-        assert row.ids == own.encode(text, add_special_tokens=False).ids and row.decoded == text
+        assert row.ids == own.encode(text, add_special_tokens=False).ids and row.decoded == text and row.exact
 
 
 def test_language_on_held_out_words(docs):
