@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spark_defer.session import work_dir
+
 
 def _reduce(counts: dict, k: int) -> dict:
     if len(counts) <= k:
@@ -54,7 +56,9 @@ def heavy_hitters(df: DataFrame, column: str = "key", support: float = 0.01,
     """
     k = k or int(-(-2 // error))
     schema = T.StructType([df.schema[column], T.StructField("_count", T.LongType()), T.StructField("_n", T.LongType())])
-    parts = df.select(column).mapInPandas(_summaries(column, k), schema)
+    path = f"{work_dir(df.sparkSession, 'heavy-hitters')}/summaries"
+    df.select(column).mapInPandas(_summaries(column, k), schema).write.parquet(path)  # the only pass over the data
+    parts = df.sparkSession.read.schema(schema).parquet(path)
     summed = parts.groupBy(column).agg(F.sum("_count").alias("est_rows"), F.sum("_n").alias("_n"))
     # the grand total is one row, attached by an equi-join on a constant
     total = summed.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))

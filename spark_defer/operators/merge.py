@@ -20,15 +20,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers of a table folder, ascending."""
+def versions(spark: SparkSession, path: str, unfinished: bool = False) -> list[int]:
+    """Committed version numbers of a table folder, ascending; on request also those whose write never finished."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+        if name.startswith("v=") and (unfinished or fs.exists(st.getPath().suffix("/_SUCCESS"))):
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -38,14 +38,17 @@ def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None
     vs = versions(spark, path)
     if not vs:
         return None
+    return read_version(spark, path, vs[-1], schema)
+
+
+def read_version(spark: SparkSession, path: str, version: int, schema=None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{path}/v={vs[-1]:06d}")
+    return reader.parquet(f"{path}/v={version:06d}")
 
 
 def commit(df: DataFrame, spark: SparkSession, path: str) -> int:
     """Write ``df`` as the next version of the table; returns its number."""
-    vs = versions(spark, path)
-    nxt = (vs[-1] + 1) if vs else 1
+    nxt = max(versions(spark, path, unfinished=True), default=0) + 1
     df.write.mode("errorifexists").parquet(f"{path}/v={nxt:06d}")
     return nxt
 

@@ -8,10 +8,11 @@ reschedules stored rows from their own timestamps under the current delay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_defer.functions.timing import release_ms
+from spark_defer.session import work_dir
 
 PENDING_COLUMNS = ["partition", "offset", "fingerprint", "value", "ts_ms", "scheduled_ms", "delay_ms", "release_ms"]
 
@@ -36,6 +37,18 @@ def pending_at(valid: DataFrame, as_of_ms: int, delay_ms) -> DataFrame:
     return rows.where((F.col("arrival_ms") <= F.lit(as_of_ms)) & (F.lit(as_of_ms) < F.col("release_ms")))
 
 
+def held_at(topic: DataFrame, as_of_ms: int, delay_ms: int) -> DataFrame:
+    """Landed topic rows that are held at an instant, valid or not.
+
+    The conditions compare the stored times with constants, so the scan can skip the rest of the history.
+    """
+    def instant(ms: int):
+        return F.timestamp_millis(F.lit(ms))
+
+    return topic.where((F.col("arrival") < instant(as_of_ms + 1))
+                       & ((F.col("ts") >= instant(as_of_ms - delay_ms + 1)) | (F.col("arrival") >= instant(as_of_ms))))
+
+
 def release_due(pending: DataFrame, now_ms: int):
     """Split a pending table at ``now_ms``: (released emissions, remaining pending rows).
 
@@ -71,27 +84,39 @@ def resume(stored: DataFrame, now_ms: int, delay_ms: int, active: DataFrame | No
     )
 
 
-
 def backlog_by_instant(pending_rows_df: DataFrame, spark, start_ms: int, end_ms: int,
                        step_ms: int = 3_600_000) -> DataFrame:
     """Pending count and distinct fingerprints at every instant of a regular grid.
 
-    Each record is expanded to the grid instants H with arrival_ms <= H <
-    release_ms (clipped to the grid), then counted per instant; instants with
-    nothing pending give 0.
+    A record is held from the first instant at or after its arrival to the last one before its release. Records count
+    as one change up and one down, summed along the grid. For fingerprints, each span sets bits in words of 64 instants,
+    which are joined by OR per fingerprint and then counted. Instants with nothing pending give 0.
     """
-    first = F.greatest(F.lit(start_ms), F.ceil((F.col("arrival_ms") - start_ms) / F.lit(step_ms)) * step_ms + start_ms)
-    last = F.least(F.lit(end_ms), F.ceil((F.col("release_ms") - start_ms) / F.lit(step_ms)) * step_ms + start_ms - step_ms)
-    held = pending_rows_df.select(
-        "fingerprint", first.cast("bigint").alias("_a"), last.cast("bigint").alias("_b")
-    ).where(F.col("_a") <= F.col("_b"))
-    exploded = held.select("fingerprint", F.explode(F.sequence("_a", "_b", F.lit(step_ms).cast("bigint"))).alias("hour_ms"))
-    counts = exploded.groupBy("hour_ms").agg(
-        F.count(F.lit(1)).alias("n_pending"), F.countDistinct("fingerprint").alias("n_fingerprints")
-    )
-    grid = spark.range(start_ms, end_ms + 1, step_ms).select(F.col("id").alias("hour_ms"))
-    return grid.join(counts, "hour_ms", "left").select(
-        "hour_ms",
-        F.coalesce("n_pending", F.lit(0)).cast("bigint").alias("n_pending"),
-        F.coalesce("n_fingerprints", F.lit(0)).cast("bigint").alias("n_fingerprints"),
+    def instant(ms: str):
+        return F.ceil((F.col(ms) - F.lit(start_ms)) / F.lit(step_ms))
+
+    last_instant = (end_ms - start_ms) // step_ms
+    spans = pending_rows_df.select(
+        "fingerprint", F.greatest(F.lit(0), instant("arrival_ms")).cast("int").alias("a"),
+        F.least(F.lit(last_instant), instant("release_ms") - 1).cast("int").alias("b"),
+    ).where("a <= b").groupBy("fingerprint", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    path = f"{work_dir(spark, 'backlog')}/spans"
+    spans.write.parquet(path)
+    spans = spark.read.schema(spans.schema).parquet(path)
+
+    changes = spans.select(F.inline(F.array(F.struct(F.col("a").alias("i"), F.col("n").alias("d")),
+                                            F.struct((F.col("b") + 1).alias("i"), (-F.col("n")).alias("d")))))
+    changes = changes.groupBy("i").agg(F.sum("d").alias("d"))
+    words = spans.select("fingerprint", "a", "b", F.explode(F.expr("sequence(a div 64, b div 64)")).alias("word"))
+    bits = F.expr("shiftleft(-1L, cast(greatest(a - 64 * word, 0) as int))"
+                  " & shiftrightunsigned(-1L, cast(63 - least(b - 64 * word, 63) as int))")
+    held = words.groupBy("fingerprint", "word").agg(F.bit_or(bits).alias("bits"))
+    sums = held.groupBy("word").agg(F.array(*[F.sum(F.expr(f"shiftrightunsigned(bits, {k}) & 1L")) for k in range(64)]).alias("sums"))
+    distinct = sums.select("word", F.posexplode("sums").alias("k", "f")).select((F.col("word") * 64 + F.col("k")).alias("i"), "f")
+
+    grid = spark.range(last_instant + 1).select(F.col("id").alias("i"))
+    return grid.join(changes, "i", "left").join(distinct, "i", "left").select(
+        (F.col("i") * step_ms + start_ms).alias("hour_ms"),
+        F.coalesce(F.sum("d").over(Window.orderBy("i")), F.lit(0)).cast("bigint").alias("n_pending"),
+        F.coalesce("f", F.lit(0)).cast("bigint").alias("n_fingerprints"),
     )

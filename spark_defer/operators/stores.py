@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FINGERPRINT_PATTERN = "^[0-9a-f]{64}$"
+FINGERPRINT_PATTERN = r"\A[0-9a-f]{64}\z"
 
 NO_PAYLOAD = "no_payload"
 TOMBSTONE = "tombstone"

@@ -10,8 +10,8 @@ from spark_defer.functions.payload import with_payload
 from spark_defer.operators import emit, merge
 from spark_defer.operators.dedup import first_delivery
 from spark_defer.operators.runs import assign_run, release_across_restarts as follow_restarts, run_table
-from spark_defer.plans.tables import checked_records, table
-from spark_defer.session import work_dir
+from spark_defer.plans.tables import checked_records, records, table
+from spark_defer.session import checkpoint_root, work_dir
 from spark_defer.sources.records import read_topic_table, to_records
 from spark_defer.sources.sinks import (EMISSION_RECORD_SCHEMA, keyed_records, read_written,
                                        write_stream, write_table)
@@ -39,22 +39,23 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_reemit_backfill(spark: SparkSession, data_dir: str, delay_ms: int = t.DEFAULT_DELAY_MS) -> DataFrame:
     """Both emissions of every landed record under a fixed delay; rejects quarantined.
 
-    The output tables are replaced on every run, so a rerun never appends.
+    Both tables lie in the folder ``backfill`` below the checkpoint folder. A rerun writes their next versions, which
+    take the place of the last ones for all readers (:func:`spark_defer.operators.merge.read_latest`).
     """
     checked = checked_records(spark, data_dir)
-    out = work_dir(spark, "backfill")
-    write_table(checked, f"{out}/_checked")
-    c = spark.read.parquet(f"{out}/_checked")
-    write_table(c.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), f"{out}/quarantine")
-    write_table(emit.emit_twice(c.where(F.col("valid")), delay_ms), f"{out}/emissions")
-    return spark.read.parquet(f"{out}/emissions")
+    decoded = f"{work_dir(spark, 'backfill-decoded')}/checked"
+    write_table(checked, decoded)
+    c = spark.read.schema(checked.schema).parquet(decoded)
+    out = f"{checkpoint_root(spark)}/backfill"
+    merge.commit(c.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), spark, f"{out}/quarantine")
+    version = merge.commit(emit.emit_twice(c.where(F.col("valid")), delay_ms), spark, f"{out}/emissions")
+    return merge.read_version(spark, f"{out}/emissions", version)
 
 
 def reemit_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both emissions of every record under the delay of the run it arrived in."""
     runs = run_table(table(spark, data_dir, "runs"))
-    valid = checked_records(spark, data_dir).where("valid")
-    in_run = assign_run(valid, runs)
+    in_run = with_payload(assign_run(records(spark, data_dir), runs)).where("valid")
     return emit.emit_twice(in_run, F.col("delay_ms"), keep=("run_id", "partition", "offset"), headers=False)
 
 
@@ -102,8 +103,9 @@ def emission_table_merge(spark: SparkSession, data_dir: str, delay_ms: int = t.D
 def release_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid record followed through the recorded stops and restarts to its actual release."""
     runs = run_table(table(spark, data_dir, "runs"))
-    valid = checked_records(spark, data_dir).where("valid").select("partition", "offset", "ts_ms", "arrival_ms")
-    followed = follow_restarts(assign_run(valid, runs), runs)
+    valid = with_payload(assign_run(records(spark, data_dir).drop("key", "headers"), runs)).where("valid")
+    valid = valid.select("partition", "offset", "ts_ms", "arrival_ms", "run_id", "delay_ms")
+    followed = follow_restarts(valid, runs)
     return followed.select("partition", "offset", "arrival_ms", "arrival_run", "release_run", "resumes", "release_ms")
 
 

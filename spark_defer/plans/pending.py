@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spark_defer.functions import timing as t
 from spark_defer.operators import coalesce, emit, pending
 from spark_defer.operators.merge import commit, read_latest
-from spark_defer.plans.tables import valid_records
+from spark_defer.plans.tables import held_records, valid_records
 from spark_defer.session import work_dir
 from spark_defer.sources.records import HEADERS_TYPE
 from spark_defer.sources.sinks import write_table
@@ -32,14 +32,14 @@ SPAN_END = utc_ms("2026-03-16T00:00:00")
 def pending_snapshot(spark: SparkSession, data_dir: str, as_of_ms: int = SNAPSHOT_AT,
                      delay_ms: int = DAY_MS) -> DataFrame:
     """Records arrived and not yet re-emitted at an instant, with their schedule rows."""
-    return pending.pending_at(valid_records(spark, data_dir), as_of_ms, delay_ms).select(*pending.PENDING_COLUMNS)
+    return pending.pending_at(held_records(spark, data_dir, as_of_ms, delay_ms), as_of_ms, delay_ms).select(*pending.PENDING_COLUMNS)
 
 
 def release_due(spark: SparkSession, data_dir: str, as_of_ms: int = SNAPSHOT_AT,
                 delay_ms: int = DAY_MS, after_ms: int = 6 * HOUR_MS) -> DataFrame:
     """Release the pending rows due ``after_ms`` later; write emissions and the remaining pending table."""
     now = as_of_ms + after_ms
-    snap = pending.pending_at(valid_records(spark, data_dir), as_of_ms, delay_ms).select(*pending.PENDING_COLUMNS)
+    snap = pending.pending_at(held_records(spark, data_dir, as_of_ms, delay_ms), as_of_ms, delay_ms).select(*pending.PENDING_COLUMNS)
     released, remaining = pending.release_due(snap, now)
     out = work_dir(spark, "release-due")
     write_table(released.select("partition", "offset", "key", "value", "release_ms", "emitted_ms"), f"{out}/emissions")
@@ -56,7 +56,7 @@ def release_due(spark: SparkSession, data_dir: str, as_of_ms: int = SNAPSHOT_AT,
 def pending_by_partition(spark: SparkSession, data_dir: str, as_of_ms: int = SNAPSHOT_AT,
                          delay_ms: int = DAY_MS) -> DataFrame:
     """Pending backlog per input partition: count, distinct contents, oldest record, next and last release."""
-    snap = pending.pending_at(valid_records(spark, data_dir), as_of_ms, delay_ms)
+    snap = pending.pending_at(held_records(spark, data_dir, as_of_ms, delay_ms), as_of_ms, delay_ms)
     return snap.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n_pending"),
         F.countDistinct("fingerprint").alias("distinct_fingerprints"),
@@ -69,7 +69,7 @@ def pending_by_partition(spark: SparkSession, data_dir: str, as_of_ms: int = SNA
 def pending_oldest_top100(spark: SparkSession, data_dir: str, as_of_ms: int = SNAPSHOT_AT,
                           delay_ms: int = DAY_MS, top: int = 100) -> DataFrame:
     """The oldest records still pending at an instant (a top-k, taken per task then merged)."""
-    snap = pending.pending_at(valid_records(spark, data_dir), as_of_ms, delay_ms)
+    snap = pending.pending_at(held_records(spark, data_dir, as_of_ms, delay_ms), as_of_ms, delay_ms)
     order = [F.col("ts_ms").asc(), F.col("partition").asc(), F.col("offset").asc(), F.col("arrival_ms").asc()]
     top_rows = snap.select("partition", "offset", "fingerprint", "ts_ms", "arrival_ms", "release_ms").orderBy(*order).limit(top)
     return top_rows.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
@@ -84,7 +84,7 @@ def pending_backlog_hourly(spark: SparkSession, data_dir: str, start_ms: int = S
 
 def _cycle_input(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
     v = valid_records(spark, data_dir)
-    return v.select("fingerprint", "partition", "offset", "arrival_ms", "ts_ms", "headers",
+    return v.select("fingerprint", "partition", "offset", "key", "arrival_ms", "ts_ms", "headers",
                     F.col("marked").alias("value"), t.release_ms(delay_ms=delay_ms).alias("release_ms"))
 
 
@@ -97,9 +97,10 @@ def pending_coalesce(spark: SparkSession, data_dir: str, delay_ms: int = HOUR_MS
 def emit_twice_coalesce(spark: SparkSession, data_dir: str, delay_ms: int = t.DEFAULT_DELAY_MS) -> DataFrame:
     """Every record emitted at once; each duplicate cycle emitted once more at its release."""
     rows = _cycle_input(spark, data_dir, delay_ms)
-    v = valid_records(spark, data_dir)
-    first = v.select("partition", "offset", F.lit(emit.FIRST).alias("emission"), "key",
-                     F.col("marked").alias("value"), "ts_ms", "headers")
+    decoded = f"{work_dir(spark, 'emit-coalesced')}/decoded"
+    write_table(rows, decoded)  # both branches below read the payloads decoded here
+    rows = spark.read.schema(rows.schema).parquet(decoded)
+    first = rows.select("partition", "offset", F.lit(emit.FIRST).alias("emission"), "key", "value", "ts_ms", "headers")
     c = coalesce.cycles(rows)
     delayed = c.select("partition", "offset", F.lit(emit.DELAYED).alias("emission"), F.col("fingerprint").alias("key"),
                        "value", F.col("release_ms").alias("ts_ms"), F.lit(None).cast(HEADERS_TYPE).alias("headers"))

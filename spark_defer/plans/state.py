@@ -31,7 +31,7 @@ def restart_resume_job(spark: SparkSession, data_dir: str, run_id: int = 1) -> D
     """After a stop: reschedule every stored row, emit each once when due, and empty the stores.
 
     Writes the rescheduled state, the delayed emissions and the stores with the
-    released rows removed; returns the emissions read back.
+    released rows removed (payloads that no schedule row names stay); returns the emissions read back.
     """
     now, delay = restart_point(spark, data_dir, run_id)
     schedule = table(spark, data_dir, "schedule_rows")
@@ -41,11 +41,11 @@ def restart_resume_job(spark: SparkSession, data_dir: str, run_id: int = 1) -> D
     write_table(resumed, f"{out}/rescheduled")
     state = spark.read.parquet(f"{out}/rescheduled")
     due_by = state.agg(F.max("release_ms")).first()[0]
-    released, remaining = pending.release_due(state, due_by if due_by is not None else now)
+    released, _ = pending.release_due(state, due_by if due_by is not None else now)
     write_table(released.select("partition", "key", "value", F.col("release_ms").alias("ts_ms")), f"{out}/emissions")
-    keep = remaining.select(F.col("fingerprint").alias("record_key"), "partition")
-    write_table(schedule.join(keep, ["record_key", "partition"], "left_semi"), f"{out}/schedule_rows")
-    write_table(payloads.join(keep, ["record_key", "partition"], "left_semi"), f"{out}/stored_payloads")
+    gone = released.select(F.col("key").alias("record_key"), "partition")
+    write_table(schedule.join(gone, ["record_key", "partition"], "left_anti"), f"{out}/schedule_rows")
+    write_table(payloads.join(gone, ["record_key", "partition"], "left_anti"), f"{out}/stored_payloads")
     return spark.read.parquet(f"{out}/emissions")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_defer.functions.payload import with_payload
+from spark_defer.operators.pending import held_at
 from spark_defer.sources.records import read_topic_table, to_records
 
 
@@ -13,16 +14,26 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed topic in the record shape, every row kept."""
-    return to_records(read_topic_table(spark, f"{data_dir.rstrip('/')}/topic_records.parquet"))
+def topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed topic as it was written."""
+    return read_topic_table(spark, f"{data_dir.rstrip('/')}/topic_records.parquet")
 
 
-def checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def records(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
+    """The landed topic in the record shape, every row kept (plus any ``extra`` columns)."""
+    return to_records(topic(spark, data_dir), extra)
+
+
+def checked_records(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
     """Records with their payload decoded: reason, valid, canonical, marked, fingerprint."""
-    return with_payload(records(spark, data_dir))
+    return with_payload(records(spark, data_dir, extra))
 
 
-def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_records(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
     """Records whose payload passes validation, with canonical, marked and fingerprint."""
-    return checked_records(spark, data_dir).filter("valid")
+    return checked_records(spark, data_dir, extra).filter("valid")
+
+
+def held_records(spark: SparkSession, data_dir: str, as_of_ms: int, delay_ms: int) -> DataFrame:
+    """Valid records held at an instant; all others are left out by the scan, before any payload is decoded."""
+    return with_payload(to_records(held_at(topic(spark, data_dir), as_of_ms, delay_ms))).filter("valid")

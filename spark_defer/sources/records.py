@@ -78,13 +78,18 @@ def read_records(spark: SparkSession, path: str | None = None, format: str = "pa
     """
     if format == "kafka":
         reader = spark.readStream if streaming else spark.read
-        return from_kafka(reader.format("kafka").options(**options).load())
+        return from_kafka(reader.format("kafka").options(**{"includeHeaders": "true"} | options).load())
     return to_records(read_topic_table(spark, path, streaming, **options))
 
 
 def from_kafka(frame: DataFrame, arrival=None) -> DataFrame:
-    """Map a Kafka source frame (binary key/value, timestamp, headers) to the record shape."""
+    """Map a Kafka source frame (binary key/value, timestamp, headers) to the record shape.
+
+    A frame read without headers gives null headers.
+    """
     arrival_col = F.current_timestamp() if arrival is None else arrival
+    if "headers" not in frame.columns:
+        frame = frame.withColumn("headers", F.lit(None).cast("array<struct<key: string, value: binary>>"))
     return frame.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
