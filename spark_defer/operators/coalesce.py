@@ -1,83 +1,154 @@
 """Collapsing equal payloads while pending: delay cycles per fingerprint.
 
-Rows of one fingerprint are taken in arrival order. The first opens a cycle
-with its own release time. A next row joins the open cycle when it arrives
-before the cycle's release, and the cycle's release becomes the lesser of the
-two (the earliest pending copy empties the shared entry); otherwise it opens a
-new cycle. Each cycle is emitted once, with its last member's payload.
-
-This is neither a gap session nor plain de-duplication, and it is sequential
-within a fingerprint. The rows are hash-partitioned by fingerprint, sorted
-within each partition, and folded by a streaming pass over Arrow batches that
-keeps one open cycle at a time, so memory stays bounded however many rows one
-fingerprint has.
+Rows of one fingerprint are taken in arrival order. The first opens a cycle with its own release time. A next row joins
+the open cycle when it arrives before the cycle's release, and the cycle's release becomes the lesser of the two (the
+earliest pending copy empties the shared entry); otherwise it opens a new cycle. Each cycle is emitted once, with its last
+member's payload.
+
+The rule is sequential within a fingerprint, yet no fingerprint has to fit one task:
+
+1. Rows of one fingerprint and millisecond are always in one cycle, so they are first added up to one *moment*.
+2. The moments are cut into hours. Each hour tells, for every release that a cycle open before it may have, which release
+   is open after it. That is a short step function, as most ways through an hour soon meet.
+3. One pass over these steps gives the release that is open when each hour begins.
+4. All hours are then finished in parallel, and the parts of a cycle that spans several hours are joined.
+
+A task holds one hour of one fingerprint at most: 3.6 million moments, however many rows there are. Payloads take no part
+in the steps; each cycle fetches its own from the written moments.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CYCLE_FIELDS = [
-    T.StructField("cycle_no", T.LongType()),
-    T.StructField("members", T.LongType()),
-    T.StructField("first_arrival_ms", T.LongType()),
-    T.StructField("release_ms", T.LongType()),
-]
-
-
-def _fold(key: str, arrival: str, release: str, carry: Sequence[str], first_carry: Sequence[str],
-          out_cols: Sequence[str], state_cols: Sequence[str] | None):
-    """Build the per-partition fold over rows sorted by (key, order...)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[tuple] = []
-        cur_key = None
-        cyc = None  # [cycle_no, members, first_arrival, release, last carry..., first carry...]
-        for pdf in batches:
-            keys = pdf[key].tolist()
-            arr = pdf[arrival].tolist()
-            rel = pdf[release].tolist()
-            car = [pdf[c].tolist() for c in carry]
-            fca = [pdf[c].tolist() for c in first_carry]
-            st = [pdf[c].tolist() for c in state_cols] if state_cols else None
-            for i in range(len(keys)):
-                k = keys[i]
-                if k != cur_key:
-                    if cyc is not None:
-                        out.append((cur_key, *cyc))
-                    cur_key, cyc = k, None
-                if st is not None and not pd.isna(st[0][i]):
-                    # a stored open cycle: (cycle_no, members, first_arrival, release)
-                    cyc = [int(st[0][i]), int(st[1][i]), int(st[2][i]), int(st[3][i]),
-                           *[c[i] for c in car], *[c[i] for c in fca]]
-                    continue
-                a, r = int(arr[i]), int(rel[i])
-                if cyc is not None and a < cyc[3]:
-                    cyc[1] += 1
-                    cyc[3] = min(cyc[3], r)
-                    for j, c in enumerate(car):
-                        cyc[4 + j] = c[i]
-                else:
-                    if cyc is not None:
-                        out.append((cur_key, *cyc))
-                        no = cyc[0] + 1
-                    else:
-                        no = 1
-                    cyc = [no, 1, a, r, *[c[i] for c in car], *[c[i] for c in fca]]
-            if len(out) >= 10_000:
-                yield pd.DataFrame(out, columns=out_cols)
-                out = []
-        if cyc is not None:
-            out.append((cur_key, *cyc))
-        if out:
-            yield pd.DataFrame(out, columns=out_cols)
-
-    return run
+from spark_defer.session import work_dir
+from spark_defer.sources.sinks import write_table
+
+HOUR_MS = 3_600_000
+NEVER, ALWAYS = -(2**62), 2**62
+
+
+def _whole_hours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut sorted rows anew, so that no piece ends within an hour of a key."""
+    kept: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        key, hour = batch["key"].iloc[-1], batch["hour"].iloc[-1]
+        cut = int(((batch["key"] != key) | (batch["hour"] != hour)).sum())
+        if cut:
+            yield pd.concat([*kept, batch.iloc[:cut]], ignore_index=True)
+            kept = []
+        elif kept and (kept[-1]["key"].iloc[-1] != key or kept[-1]["hour"].iloc[-1] != hour):
+            yield pd.concat(kept, ignore_index=True)
+            kept = []
+        kept.append(batch.iloc[cut:])
+    if kept:
+        yield pd.concat(kept, ignore_index=True)
+
+
+class _Hours:
+    """Moments of whole hours, and for each the moment that would open the next cycle if it opened one itself."""
+
+    def __init__(self, rows: pd.DataFrame):
+        keys, hours = rows["key"].to_numpy(), rows["hour"].to_numpy()
+        self.arrival, self.release = rows["arrival"].to_numpy(), rows["release"].to_numpy()
+        n = self.n = len(rows)
+        self.first = np.append(True, (keys[1:] != keys[:-1]) | (hours[1:] != hours[:-1]))
+        self.starts = np.flatnonzero(self.first)
+        self.group = np.cumsum(self.first) - 1
+        self.ends = np.append(self.starts[1:], n)
+        self.begin = hours[self.starts] * HOUR_MS
+        self.at = self.arrival - self.begin[self.group] + self.group * (HOUR_MS + 1)
+        # a cycle ends at the first moment that is not before the release of any member up to then
+        after = self.reached(self.release, self.group)
+        self.after = np.minimum(np.minimum.accumulate(after[::-1])[::-1], self.ends[self.group])
+        self.next = np.where(self.after < self.ends[self.group], self.after, n)
+
+    def reached(self, release: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """The first moment of the hour at or after a release; the hour's end if there is none."""
+        within = np.clip(release - self.begin[group], 0, HOUR_MS)
+        return np.searchsorted(self.at, within + group * (HOUR_MS + 1))
+
+    def least_release(self) -> np.ndarray:
+        """For each moment the least release from it to the end of its hour."""
+        order = np.argsort(self.release, kind="stable")
+        rank = np.empty(self.n, np.int64)
+        rank[order] = np.arange(self.n)
+        shift = self.group * self.n
+        return self.release[order[np.minimum.accumulate((rank + shift)[::-1])[::-1] - shift]]
+
+
+def _steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each hour: with an open release up to ``upto``, which ``release`` is open after it and how many cycles it opens."""
+    for rows in _whole_hours(batches):
+        hours = _Hours(rows)
+        last, jump = np.arange(hours.n + 1), np.append(hours.next, hours.n)
+        opened = np.append(rows["opened"].to_numpy(), 0)
+        while (jump < hours.n).any():  # follow the cycles from every moment at once, in strides that double
+            opened = opened + opened[jump]
+            last = np.where(jump < hours.n, last[jump], last)
+            jump = jump[jump]
+        least, reach = hours.least_release(), hours.after[hours.starts]
+        entry = np.flatnonzero(np.arange(hours.n) <= reach[hours.group])
+        group = hours.group[entry]
+        changes = (np.diff(last[entry]) != 0) | (np.diff(opened[entry]) != 0) | (np.diff(group) != 0)
+        entry = entry[np.append(changes, True)]
+        upto = np.where(entry == reach[hours.group[entry]], ALWAYS, hours.arrival[entry])
+        joined = hours.starts[reach == hours.ends]  # an open cycle may also take in the whole hour
+        source = np.concatenate([entry, joined])
+        yield pd.DataFrame({
+            "key": rows["key"].to_numpy()[source], "hour": rows["hour"].to_numpy()[source],
+            "upto": np.concatenate([upto, np.full(len(joined), ALWAYS)]),
+            "release": np.concatenate([least[last[entry]], least[joined]]),
+            "opened": np.concatenate([opened[entry], np.zeros(len(joined), np.int64)]),
+        })
+
+
+def _open_releases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The open release and the number of cycles before each hour, as a row ahead of its moments."""
+    key = hour = None
+    release, number = NEVER, 0
+    for batch in batches:
+        found = []
+        for k, h, upto, left, opened in zip(*[batch[c].tolist() for c in ("key", "hour", "upto", "release", "opened")]):
+            if k != key:
+                key, hour, release, number = k, None, NEVER, 0
+            if h == hour or upto < release:
+                continue
+            found.append((k, h, h * HOUR_MS - 1, release, 0, number))
+            hour, release, number = h, left if opened else min(release, left), number + opened
+        yield pd.DataFrame(found, columns=["key", "hour", "arrival", "release", "members", "opened"])
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The part of each cycle that lies in each hour."""
+    for rows in _whole_hours(batches):
+        ahead = rows["members"] == 0
+        before, rows = rows[ahead], rows[~ahead]
+        hours = _Hours(rows)
+        here = np.minimum(hours.reached(before["release"].to_numpy(), np.arange(len(before))), hours.after[hours.starts])
+        here, opens = here[here < hours.ends], np.zeros(hours.n, bool)
+        while len(here):
+            opens[here] = True
+            here = hours.next[here]
+            here = here[here < hours.n]
+        added = rows["opened"].to_numpy() * opens
+        upto = np.cumsum(added)
+        number = upto + (before["opened"].to_numpy() - (upto - added)[hours.starts])[hours.group]
+        cuts = np.flatnonzero(hours.first | opens)
+        yield pd.DataFrame({
+            "key": rows["key"].to_numpy()[cuts], "cycle_no": number[cuts],
+            "members": np.add.reduceat(rows["members"].to_numpy(), cuts),
+            "first_arrival": hours.arrival[cuts], "last_arrival": hours.arrival[np.append(cuts[1:], hours.n) - 1],
+            "release": np.minimum.reduceat(hours.release, cuts),
+        })
 
 
 def cycles(rows: DataFrame, key: str = "fingerprint", arrival: str = "arrival_ms",
@@ -86,45 +157,47 @@ def cycles(rows: DataFrame, key: str = "fingerprint", arrival: str = "arrival_ms
            first_carry: Sequence[str] = (), state: DataFrame | None = None) -> DataFrame:
     """One row per delay cycle of each key.
 
-    Output: ``key, cycle_no, members, first_arrival_ms, release_ms``, the
-    ``carry`` columns of the cycle's last member, and the ``first_carry``
-    columns of its first member (prefixed ``first_``).
+    Output: ``key, cycle_no, members, first_arrival_ms, release_ms``, the ``carry`` columns of the cycle's last member, and
+    the ``first_carry`` columns of its first member (prefixed ``first_``). ``order`` ranks rows that arrive in the same
+    millisecond.
 
-    Rows need an arrival and a release time; rows missing either cannot be
-    placed in a cycle and are not passed to the fold.
+    Every release is later than its row's arrival. Rows without a key, an arrival or a release belong to no cycle.
 
-    ``state`` optionally gives each key's open cycle from an earlier run
-    (columns ``key, cycle_no, members, first_arrival_ms, release_ms`` and the
-    carry columns); the rows then continue that cycle.
+    ``state`` optionally gives each key's open cycle from an earlier run, in the form of the output; the rows, which all
+    arrive later, then continue that cycle.
     """
-    schema = rows.schema
-    carry = list(carry)
-    first_carry = list(first_carry)
-    out_fields = [schema[key]] + CYCLE_FIELDS + [schema[c] for c in carry] + [
-        T.StructField("first_" + c, schema[c].dataType) for c in first_carry
-    ]
-    out_schema = T.StructType(out_fields)
-    cols = [key, arrival, release, *dict.fromkeys([*order, *carry, *first_carry])]
-    cols = list(dict.fromkeys(cols))
-    data = rows.select(*cols).where(F.col(arrival).isNotNull() & F.col(release).isNotNull())
-    state_cols = None
-    sort_cols = [key, arrival, *order]
+    def longs(*names: str) -> list[T.StructField]:
+        return [T.StructField(name, T.LongType()) for name in names]
+
+    last, first = F.struct(*dict.fromkeys([*order, *carry])), F.struct(*dict.fromkeys([*order, *first_carry]))
+    moments = rows.dropna(subset=[key, arrival, release]).groupBy(F.col(key).alias("key"), F.col(arrival).alias("arrival")).agg(
+        F.min(release).alias("release"), F.count(F.lit(1)).alias("members"), F.lit(1).cast("long").alias("opened"),
+        F.max(last).alias("last"), F.min(first).alias("first"))
     if state is not None:
-        state_cols = ["_s_cycle_no", "_s_members", "_s_first_arrival", "_s_release"]
-        data = data.select("*", *[F.lit(None).cast("bigint").alias(c) for c in state_cols], F.lit(1).alias("_src"))
-        st = state.select(
-            key,
-            F.lit(None).cast(schema[arrival].dataType).alias(arrival),
-            F.lit(None).cast(schema[release].dataType).alias(release),
-            *[F.col(c) if c in state.columns else F.lit(None).cast(schema[c].dataType).alias(c)
-              for c in cols[3:]],
-            F.col("cycle_no").alias("_s_cycle_no"), F.col("members").alias("_s_members"),
-            F.col("first_arrival_ms").alias("_s_first_arrival"), F.col("release_ms").alias("_s_release"),
-            F.lit(0).alias("_src"),
-        )
-        data = data.unionByName(st)
-        sort_cols = [key, "_src", arrival, *order]
-    out_cols = [f.name for f in out_fields]
-    fold = _fold(key, arrival, release, carry, first_carry, out_cols, state_cols)
-    prepared = data.repartition(key).sortWithinPartitions(*sort_cols)
-    return prepared.mapInPandas(fold, out_schema)
+        moments = moments.unionByName(state.select(
+            F.col(key).alias("key"), F.col("first_arrival_ms").alias("arrival"), F.col("release_ms").alias("release"),
+            "members", F.col("cycle_no").alias("opened"), last.alias("last"), first.alias("first")))
+    spark, path = rows.sparkSession, f"{work_dir(rows.sparkSession, 'moments')}/table"
+    write_table(moments, path)
+    moments = spark.read.schema(moments.schema).parquet(path)
+
+    name = T.StructField("key", rows.schema[key].dataType)
+    hour = F.floor(F.col("arrival") / F.lit(HOUR_MS)).alias("hour")
+    placed = moments.select("key", hour, "arrival", "release", "members", "opened")
+    steps = placed.repartition("key", "hour").sortWithinPartitions("key", "hour", "arrival").mapInPandas(
+        _steps, T.StructType([name, *longs("hour", "upto", "release", "opened")]))
+    before = steps.repartition("key").sortWithinPartitions("key", "hour", "upto").mapInPandas(
+        _open_releases, T.StructType([name, *longs("hour", "arrival", "release", "members", "opened")]))
+    parts = placed.unionByName(before).repartition("key", "hour").sortWithinPartitions("key", "hour", "arrival").mapInPandas(
+        _parts, T.StructType([name, *longs("cycle_no", "members", "first_arrival", "last_arrival", "release")]))
+    found = parts.groupBy("key", "cycle_no").agg(
+        F.sum("members").alias("members"), F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"), F.min("release").alias("release"))
+    if carry:
+        found = found.join(moments.select("key", F.col("arrival").alias("last_arrival"), "last"), ["key", "last_arrival"])
+    if first_carry:
+        found = found.join(moments.select("key", F.col("arrival").alias("first_arrival"), "first"), ["key", "first_arrival"])
+    return found.select(
+        F.col("key").alias(key), "cycle_no", "members", F.col("first_arrival").alias("first_arrival_ms"),
+        F.col("release").alias("release_ms"), *[F.col("last").getField(c).alias(c) for c in carry],
+        *[F.col("first").getField(c).alias(f"first_{c}") for c in first_carry])

@@ -70,6 +70,21 @@ def test_matches_brute_force_on_random_rows(spark):
     assert spark_cycles(spark, rows) == brute_cycles(rows)
 
 
+def test_cycles_across_many_hours(spark):
+    """One key over two days, with waits from a millisecond to many hours, quiet hours and crowded ones."""
+    rnd, hour = random.Random(11), 3_600_000
+    rows = []
+    for i in range(3000):
+        fp = rnd.choice(["hot"] * 8 + ["a", "b"])
+        a = rnd.choice([rnd.randrange(0, 48 * hour), rnd.randrange(5 * hour - 50, 5 * hour + 50), rnd.randrange(9) * hour])
+        wait = rnd.choice([1, 40, 60_000, hour, hour, 3 * hour]) if fp != "a" else 30 * hour
+        rows.append((fp, rnd.randrange(3), i, a, a, a + wait, f"v{i}"))
+    assert spark_cycles(spark, rows) == brute_cycles(rows)
+    steady = [("p", 0, i, i * 600_000, 0, i * 600_000 + 5 * hour + i % 7, f"v{i}") for i in range(200)]
+    assert spark_cycles(spark, steady) == brute_cycles(steady)
+    assert spark_cycles(spark, []) == []
+
+
 def test_hourly_merges_equal_one_pass(spark, tmp_path):
     rnd = random.Random(3)
     rows = []
