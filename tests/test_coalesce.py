@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from spark_defer.operators import coalesce
 from spark_defer.operators.heavy import heavy_hitters
 from spark_defer.plans.pending import merge_batches, pending_table_after
+from spark_defer.streaming import replay
 
 SCHEMA = "fingerprint string, partition int, offset long, arrival_ms long, ts_ms long, release_ms long, value string"
 
@@ -85,6 +86,14 @@ def test_cycles_across_many_hours(spark):
     assert spark_cycles(spark, []) == []
 
 
+def test_emitted_cycles_are_numbered_across_quiet_days(spark):
+    day = 86_400_000
+    emitted = spark.createDataFrame([("a", 1, day), ("a", 1, 7 * day), ("b", 1, 0), ("a", 2, 7 * day + 9)],
+                                    "fingerprint string, cycle_no long, first_arrival_ms long")
+    assert sorted(map(tuple, replay.numbered(emitted).collect())) == [
+        ("a", 1, day), ("a", 2, 7 * day), ("a", 3, 7 * day + 9), ("b", 1, 0)]
+
+
 def test_hourly_merges_equal_one_pass(spark, tmp_path):
     rnd = random.Random(3)
     rows = []
