@@ -1,8 +1,9 @@
 """Toxicity of documents after words in disguise are restored.
 
 Disguised words hold digits or signs in place of letters, letters drawn out, or letters set apart. Each gives a lattice of
-the letters that every character may stand for, and a Viterbi search takes the likeliest path under a model of letter
-trigrams, counted over the words of the whole corpus. A logistic regression over the words of the restored text then
+the letters that every character may stand for, and a Viterbi search takes the likeliest path. Its model are the
+``COMMON_WORDS`` most frequent words of the whole corpus and, for all other words, the letter trigrams of the corpus. Where
+letters are set apart, the search also finds where one word ends and the next begins. A logistic regression over the words of the restored text then
 gives the score. It is trained on at most ``TRAIN_DOCUMENTS`` labelled documents; its vocabulary are the words
 that the labels separate best.
 
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_defer.llm.common import PerWord, bucket_of, documents, labelled_sample, slices
+from spark_defer.llm.common import PerWord, bucket_of, documents, labelled_sample, saved, slices
 from spark_defer.llm.languages import letter_words, sigmoid
 
 TRAIN_DOCUMENTS = 6000
@@ -37,14 +38,19 @@ STANDS_FOR = {
 SIGNS = re.escape("".join(STANDS_FOR))
 #: Costs as negative log-probabilities of the channel: another sign for a letter, a sign without meaning, a letter again.
 SWAPPED, DROPPED, DRAWN_OUT = 1.0, 9.0, 0.5
-
-#: Single letters or signs, each followed by one separator of the same kind.
-APART = re.compile(rf"(?<![\w{SIGNS}])[^\W_]([ ._*-])(?:[\w{SIGNS}]\1){{2,}}[^\W_](?![\w{SIGNS}])")
-#: Words with a sign or digit among their letters, or with one letter three times in a row.
-MIXED = re.compile(rf"(?<![\w{SIGNS}])(?:[{SIGNS}]+(?=[^\W\d_])|[^\W\d_]+(?=[{SIGNS}]+[^\W\d_]))[\w{SIGNS}]*[^\W_]")
+#: Of a word that is none of the common ones, and of signs after a word that belong to no word.
+UNCOMMON, AFTER, EXCLAIMED = 2.0, 7.0, 1.0
+COMMON_WORDS = 20_000
+SEPARATORS = " ._*-"
+
+#: At least three single letters or signs, with one separator of the same kind between them.
+APART = re.compile(rf"(?<![\w{SIGNS}])(?!_)[\w{SIGNS}]([{SEPARATORS}])(?:[\w{SIGNS}]\1)+(?!_)[\w{SIGNS}](?![\w{SIGNS}])")
+#: Words with a sign or digit before, among or after their letters, or with one letter three times in a row.
+MIXED = re.compile(rf"(?<![\w{SIGNS}])(?:[{SIGNS}]+(?=[^\W\d_])|[^\W\d_]+(?=[{SIGNS}]))[\w{SIGNS}]*(?<!_)")
 LONG = re.compile(r"(?<![^\W\d_])[^\W\d_]*?([^\W\d_])\1\1[^\W\d_]*")
 #: Quickly rules out letters set apart by spaces.
-SINGLES = re.compile(r" \S \S ")
+SINGLES = re.compile(r" \S \S(?!\w)")
+LETTER = re.compile(r"[^\W\d_]")
 
 
 def symbol(letter: str) -> int:
@@ -61,9 +67,11 @@ def _letter_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(28**3)
+    """The counts of all trigrams, and the most frequent words with theirs."""
+    total, common = np.zeros(28**3), pd.DataFrame({"word": [], "n": []})
     to_symbol = np.array([c - 96 if 97 <= c <= 122 else 27 for c in range(256)])
     for batch in batches:
+        common = pd.concat([common, batch]).astype({"n": float}).nlargest(COMMON_WORDS, "n")
         text = np.frombuffer(b"\0" + b"\0\0".join(batch["word"]) + b"\0", np.uint8)
         code = np.where(text == 0, 0, to_symbol[text])
         ends = np.cumsum(batch["word"].str.len().to_numpy() + 2)
@@ -71,25 +79,45 @@ def _trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         code = np.concatenate([[0], code])[: len(weight) + 1]
         total += np.bincount(code[:-2] * 784 + code[1:-1] * 28 + code[2:], weight[1:], 28**3)
     used = np.flatnonzero(total)
-    yield pd.DataFrame({"trigram": used, "n": total[used]})
+    yield pd.DataFrame({"trigram": used, "word": None, "n": total[used]})
+    yield common.assign(trigram=-1)[["trigram", "word", "n"]]
+
+
+class LetterModel:
+    """Costs of words: of the common ones as a whole, and of a letter after two others."""
+
+    def __init__(self, costs: np.ndarray, words: dict[str, float]):
+        self.costs, self.words = costs, words
+        self.beginnings = {word[:i] for word in words for i in range(1, len(word) + 1)}
+
+    def __reduce__(self):
+        return LetterModel, (self.costs, self.words)
 
 
-def letter_model(docs: DataFrame) -> np.ndarray:
-    """Costs of a letter after two others, from the words of all documents; its size does not depend on them."""
+def letter_model(docs: DataFrame) -> LetterModel:
+    """A model of the words of all documents; its size does not depend on them."""
     texts = docs.select(F.col("text").cast("string").alias("text"))
     words = texts.mapInPandas(_letter_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = words.mapInPandas(_trigrams, "trigram long, n double").groupBy("trigram").agg(F.sum("n").alias("n")).toPandas()
+    found = saved(words.mapInPandas(_trigrams, "trigram long, word binary, n double"), "letters")
+    rows = found.where("trigram >= 0").groupBy("trigram").agg(F.sum("n").alias("n")).toPandas()
+    common = found.where("trigram < 0").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "n").toPandas()
     counts = np.full(28**3, 0.1)
     counts[rows["trigram"].to_numpy(np.int64)] += rows["n"]
     counts = counts.reshape(28, 28, 28)
-    return -np.log(counts / counts.sum(axis=2, keepdims=True))
+    total = counts[:, 1:, 0].sum()  # every word ends once
+    costs = -np.log(counts / counts.sum(axis=2, keepdims=True))
+    return LetterModel(costs, {bytes(w).decode("utf-8", "replace"): float(np.log(total / n)) for w, n in zip(common["word"], common["n"])})
 
 
 def lattice(word: str) -> list[list[tuple[str, float]]]:
-    """For each character the letters it may stand for, with the channel's costs; an empty letter is a dropped sign."""
+    """For each character the letters it may stand for, with the channel's costs; an empty letter is a dropped sign.
+
+    Where letters are set apart, a word may also end, which gives a space.
+    """
     steps: list[list[tuple[str, float]]] = []
     for i, c in enumerate(word.lower()):
-        if c in " ._*-":
+        if c in SEPARATORS:
+            steps.append([("", 0.0), (" ", 0.0)])
             continue
         if c in STANDS_FOR:
             options = [(x, SWAPPED) for x in STANDS_FOR[c]] + [("", DROPPED)]
@@ -101,50 +129,89 @@ def lattice(word: str) -> list[list[tuple[str, float]]]:
     return steps
 
 
-def restore_word(word: str, costs: np.ndarray) -> str:
-    """The likeliest letters behind a disguised word, by a Viterbi search over its lattice."""
+def steps_from(state: str, letter: str, model: LetterModel) -> Iterator[tuple[str, float]]:
+    """Where a letter of the lattice leads from a state of the search, with the model's costs.
+
+    A state is empty between words, ``.`` after a common word, ``~`` and the beginning of a common word, or the last two
+    letters of any other word.
+    """
+    if letter == "" or letter[0] == "=":
+        if letter[1:] == "" or state[-1:] == letter[1:]:
+            yield state, 0.0
+    elif letter == " ":
+        if state and state[0] != "~":
+            yield "", word_end(state, model)
+    elif state != ".":
+        if (state or "~")[0] == "~":
+            known = (state or "~") + letter
+            if known[1:] in model.beginnings:
+                yield known, 0.0
+        if state[:1] != "~":
+            x, y = ([0, 0] + [symbol(c) for c in state])[-2:]
+            yield state[-1:] + letter, model.costs[x, y, symbol(letter)]
+
+
+def word_end(state: str, model: LetterModel) -> float:
+    if state in ("", "."):
+        return 0.0
+    if state[0] == "~":
+        return np.inf
+    x, y = ([0, 0] + [symbol(c) for c in state])[-2:]
+    return model.costs[x, y, 0] + UNCOMMON
+
+
+def restore_word(word: str, model: LetterModel) -> str:
+    """The likeliest letters behind disguised words, by a Viterbi search over their lattice.
+
+    Signs at the end may stand for letters, or stay as they are when the words are likelier without them.
+    """
+    if not LETTER.search(word):
+        return word
     paths: dict[str, tuple[float, tuple | None]] = {"": (0.0, None)}
-    for options in lattice(word):
+
+    def ended() -> tuple[float, tuple | None]:
+        return min(((cost + word_end(state, model), way) for state, (cost, way) in paths.items()), key=lambda x: x[0])
+
+    own, without = len(word.rstrip(SEPARATORS + "".join(STANDS_FOR))), None
+    for i, options in enumerate(lattice(word)):
+        if i == own:
+            without = ended()
         new: dict[str, tuple[float, tuple | None]] = {}
         for last, (cost, path) in paths.items():
-            x, y = ([0, 0] + [symbol(c) for c in last])[-2:]
             for letter, price in options:
-                if letter[:1] == "=":
-                    if last[-1:] != letter[1:]:
-                        continue
-                    state, total, way = last, cost + price, path
-                elif letter:
-                    state, total, way = last[-1:] + letter, cost + price + costs[x, y, symbol(letter)], (path, letter)
-                else:
-                    state, total, way = last, cost + price, path
-                if state not in new or total < new[state][0]:
-                    new[state] = total, way
+                way = path if letter == "" or letter[0] == "=" else (path, letter)
+                for state, more in steps_from(last, letter, model):
+                    total = cost + price + more
+                    if state not in new or total < new[state][0]:
+                        new[state] = total, way
+                    if state[:1] == "~" and state[1:] in model.words:
+                        total += model.words[state[1:]]
+                        if "." not in new or total < new["."][0]:
+                            new["."] = total, way
         paths = new
 
-    def ended(state: str) -> float:
-        x, y = ([0, 0] + [symbol(c) for c in state])[-2:]
-        return paths[state][0] + costs[x, y, 0]
-
-    path, letters = paths[min(paths, key=ended)][1], []
+    (cost, path), rest, letters = ended(), "", []
+    if without and without[0] + (AFTER if word[own:].strip("!") else EXCLAIMED) < cost:
+        path, rest = without[1], word[own:]
     while path:
         path, letter = path
         letters.append(letter)
-    return "".join(reversed(letters))
+    return "".join(reversed(letters)) + rest
 
 
 class Restorer:
     """Restores disguised words in texts."""
 
-    def __init__(self, costs: np.ndarray):
-        self.costs = costs
+    def __init__(self, model: LetterModel):
+        self.model = model
         self.tokens = PerWord(lambda token: self._restore(token, (APART, MIXED, LONG)))
 
     def __reduce__(self):
-        return Restorer, (self.costs,)
+        return Restorer, (self.model,)
 
     def _restore(self, text: str, patterns: tuple[re.Pattern, ...]) -> str:
         for pattern in patterns:
-            text = pattern.sub(lambda found: restore_word(found[0], self.costs), text)
+            text = pattern.sub(lambda found: restore_word(found[0], self.model), text)
         return text
 
     def restore(self, text: str) -> str:

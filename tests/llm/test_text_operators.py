@@ -138,6 +138,15 @@ def test_quality_and_toxicity_on_held_out_documents(docs, spark):
     assert quality.learn_quality(docs([]), labels) is None
 
 
+def test_disguised_words_part_from_their_neighbours(docs):
+    plain = "you are a moron and an idiot or a dumb ass they said it was a bad day"
+    restorer = toxicity.Restorer(toxicity.letter_model(docs([(i, plain) for i in range(50)] + ODD)))
+    disguised = {  # made up
+        "you are a m o r o n": "you are a moron", "a m o r o n i d i o t said": "a moron idiot said", "it was b a d": "it was bad",
+        "b a d day": "bad day", "an idi07 or dum8 a$$": "an idiot or dumb ass", "an 1d1ot!": "an idiot!", "said 1 2 3 4": "said 1 2 3 4"}
+    assert {text: restorer.restore(text) for text in disguised} == disguised
+
+
 def test_personal_data(docs):
     text = "mail a.b@c.example.org or +1 (310) 555-4510, 10.0.0.1, 4111 1111 1111 1111, password=b7db7aa4a5fcc78305ab"  # made up
     found = personal_data.with_personal_data(docs([(1, text)] + ODD), personal_data.Finder())
