@@ -16,6 +16,8 @@ from spark_defer.llm.common import documents, saved
 
 #: A document whose likeliest language has less than this has no language; with four languages, chance alone gives 0.25.
 LEAST_LANGUAGE = 0.35
+#: Documents that share so many percent of their shingles are near duplicates.
+SIMILAR = 80
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    gone = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    gone = near_duplicates.near_duplicates(docs, SIMILAR).where("NOT kept").select("doc_id").distinct()
     return docs.join(saved(gone, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -1,6 +1,7 @@
 """Near-duplicate documents by SuperMinHash, banding, verification and grouping.
 
-Two documents are linked when 100 * |A & B| >= 85 * |A | B| for their sets of distinct five-word shingles. Words stand
+Two documents are linked when 100 * |A & B| >= percent * |A | B| for their sets of distinct five-word shingles; percent is
+85 unless the caller asks for another of ``BANDS``. Words stand
 between ASCII white space, with A-Z lower-cased. A document of fewer words has its whole word sequence as its only
 shingle; one without words (or with null text) has none and is linked with nothing.
 
@@ -15,7 +16,8 @@ shingle; one without words (or with null text) has none and is linked with nothi
    candidate list is capped.
 5. Links are grouped by union-find within partitions and star contraction between them.
 
-Missed links can only come from banding: at the threshold, 25 bands of 5 slots miss fewer than one link in a million.
+Missed links can only come from banding: at the threshold, 25 bands of 5 slots for 85 percent, or 31 bands of 4 slots for
+80, miss fewer than one link in a million.
 An empty table gives an empty result. Rows that share a doc_id stay separate rows and all get the smallest component
 that any of their texts belongs to; rows with a null doc_id are kept and never linked. Other columns are not read.
 """
@@ -33,9 +35,9 @@ from pyspark.sql import functions as F
 from spark_defer.llm.common import documents, hash_words, mix, run_hashes, saved, slices, space_words, word_hashes
 
 SHINGLE = 5
-PERCENT = 85
 SLOTS = 127  # a prime, so that every stride visits all slots
-BANDS, ROWS = 25, 5
+#: For each threshold in percent, the number of bands and the slots in each.
+BANDS = {85: (25, 5), 80: (31, 4)}
 #: Counters of the table that ranks shingles by rarity; its size does not grow with the data.
 RARITY = 1 << 20
 PARTS = 64
@@ -65,24 +67,28 @@ def signature(elements: np.ndarray) -> np.ndarray:
     return result
 
 
-def buckets(sketch: np.ndarray) -> np.ndarray:
+def buckets(sketch: np.ndarray, percent: int) -> np.ndarray:
     """One key for each band of a signature."""
-    bands = sketch[: BANDS * ROWS].reshape(BANDS, ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
+    number, slots = BANDS[percent]
+    bands = sketch[: number * slots].reshape(number, slots)
+    key = np.arange(number, dtype=np.uint64)
     for column in bands.T:
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
     return key.view(np.int64)
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes = word_hashes()
-    for batch in slices(batches):
-        rows = []
-        for text in batch["text"]:
-            found = shingles(text, hashes)
-            keys = buckets(signature(found)) if len(found) else None
-            rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), keys))
-        yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "buckets"]).assign(doc_id=batch["doc_id"].to_numpy())
+def _sketch(percent: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = word_hashes()
+        for batch in slices(batches):
+            rows = []
+            for text in batch["text"]:
+                found = shingles(text, hashes)
+                keys = buckets(signature(found), percent) if len(found) else None
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), keys))
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "buckets"]).assign(doc_id=batch["doc_id"].to_numpy())
+
+    return run
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,13 +98,13 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": batch["doc_id"].to_numpy(), "items": found})
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b), those whose full sets are similar enough."""
     a = sets.select(F.col("id").alias("a"), F.col("items").alias("items_a"))
     b = sets.select(F.col("id").alias("b"), F.col("items").alias("items_b"))
     both = F.size(F.array_intersect("items_a", "items_b"))
     either = F.size("items_a") + F.size("items_b") - both
-    return pairs.join(a, "a").join(b, "b").where(100 * both >= PERCENT * either).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(100 * both >= percent * either).select("a", "b")
 
 
 def _local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,13 +155,13 @@ def _summed(parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": parts["part"].iloc[:1], "counts": [np.sum(list(parts["counts"]), axis=0)]})
 
 
-def _prefixes(rarity):
+def _prefixes(rarity, percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = rarity.value
         for batch in batches:
             found = []
             for items in batch["items"]:
-                keep = len(items) - -(-PERCENT * len(items) // 100) + 1
+                keep = len(items) - -(-percent * len(items) // 100) + 1
                 found.append(items[np.lexsort((items, counts[items & (RARITY - 1)]))[:keep]])
             if found:
                 taken = [len(x) for x in found]
@@ -167,7 +173,7 @@ def _prefixes(rarity):
     return run
 
 
-def _other_pairs(open_sets: DataFrame) -> DataFrame:
+def _other_pairs(open_sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that may still be linked, by the rarest shingles of each set."""
     spark = open_sets.sparkSession
     parts = open_sets.mapInPandas(_counters, COUNTERS).groupBy("part").applyInPandas(_summed, COUNTERS)
@@ -176,25 +182,25 @@ def _other_pairs(open_sets: DataFrame) -> DataFrame:
         counts[part["part"]] = part["counts"]
     counts = counts.ravel()
     schema = "item long, id long, component long, n int, at int"
-    rows = saved(open_sets.mapInPandas(_prefixes(spark.sparkContext.broadcast(counts)), schema), "prefixes")
+    rows = saved(open_sets.mapInPandas(_prefixes(spark.sparkContext.broadcast(counts), percent), schema), "prefixes")
     # every pair of two components has a member outside the item's most frequent one
     sizes = rows.groupBy("item", "component").agg(F.count("*").alias("members"))
     main = sizes.groupBy("item").agg(F.max_by("component", "members").alias("main"), F.count("*").alias("parts"))
     main = saved(main.where("parts > 1").drop("parts"), "items")
     rows = saved(rows.join(main, "item"), "prefixes")
     x, y = rows.where("component != main").alias("x"), rows.alias("y")
-    needed = F.ceil(F.lit(PERCENT) * (F.col("x.n") + F.col("y.n")) / (100 + PERCENT))
+    needed = F.ceil(F.lit(percent) * (F.col("x.n") + F.col("y.n")) / (100 + percent))
     reachable = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     pairs = x.join(y, (F.col("x.item") == F.col("y.item")) & (F.col("x.component") != F.col("y.component"))
                    & (reachable >= needed))
     return pairs.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text)."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketched = saved(
-        docs.mapInPandas(_sketch, "n_shingles long, set_key binary, buckets array<long>, doc_id long"), "sketches"
+        docs.mapInPandas(_sketch(percent), "n_shingles long, set_key binary, buckets array<long>, doc_id long"), "sketches"
     )
     some = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = saved(some.groupBy("set_key").agg(F.min("doc_id").alias("id")), "classes")
@@ -209,7 +215,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = members.select("bucket", F.col("id").alias("a")).join(pivots, "bucket").where("a != b")
     sets = docs.join(central, docs["doc_id"] == central["id"], "left_semi")
     sets = saved(sets.mapInPandas(_sets, "id long, items array<long>"), "sets")
-    links = saved(_linked(pairs.select("a", "b").distinct(), sets), "links")
+    links = saved(_linked(pairs.select("a", "b").distinct(), sets, percent), "links")
     grouped = components(links)
 
     labelled = members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -217,7 +223,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = saved(mixed.where("low != high").select("bucket"), "mixed")
     unsettled = saved(labelled.join(mixed, "bucket").select("id", "component").distinct(), "unsettled")
-    rest = saved(_linked(_other_pairs(sets.join(unsettled, "id")), sets), "links")
+    rest = saved(_linked(_other_pairs(sets.join(unsettled, "id"), percent), sets, percent), "links")
     if not rest.isEmpty():
         grouped = components(links.union(rest))
 

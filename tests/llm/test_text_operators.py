@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spark_defer.llm import contamination, fingerprints, languages, licenses, near_duplicates, personal_data, quality
 from spark_defer.llm import shared_lines, tokens, toxicity
 
@@ -29,7 +30,8 @@ def copies():
     return rows
 
 
-def test_near_duplicates_match_all_pairs(docs):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_match_all_pairs(docs, percent):
     rows = copies() + ODD
     sets = {}
     for key, text in rows:
@@ -39,9 +41,9 @@ def test_near_duplicates_match_all_pairs(docs):
     group = {key: key for key in sets}
     for _ in sets:
         for a, b in itertools.combinations(sets, 2):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 group[a] = group[b] = min(group[a], group[b])
-    found = near_duplicates.near_duplicates(docs(rows)).collect()
+    found = near_duplicates.near_duplicates(docs(rows), percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == {
         key: (len(sets[key]), group[key]) for key in sets}
     assert all(r.kept == (r.doc_id == r.component_id or r.doc_id is None) for r in found) and len(found) == len(rows)
@@ -49,6 +51,13 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicates.near_duplicates(docs([])).count() == 0
 
 
+def test_corpus_keeps_one_of_documents_that_are_four_fifths_alike(docs, spark):
+    text = words(3, 100)
+    # the first two share 86 of 106 shingles
+    rows = [(1, " ".join(text)), (2, " ".join(text[:90] + words(4, 10))), (3, " ".join(words(5, 100)))]
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs(rows), "").collect()} == {1, 3}
+
+
 def test_signature_estimates_similarity():
     a = near_duplicates.mix(np.arange(1000, dtype=np.uint64))
     same = [np.mean(near_duplicates.signature(a[i : i + 400]) == near_duplicates.signature(a[i + 40 : i + 440])) for i in range(0, 500, 20)]
