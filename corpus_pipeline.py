@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from spark_defer.llm import contamination, languages, near_duplicates, shared_lines, tokens
 from spark_defer.llm.common import documents, saved
 
-#: A document whose likeliest language has less than this has no language; with four languages, chance alone gives 0.25.
-LEAST_LANGUAGE = 0.35
+#: How far the score of a document's likeliest language must lie above chance, as a share of the way from chance to 1.
+#: With four languages, chance alone gives 0.25, and 0.35 is needed.
+ABOVE_CHANCE = 2 / 15
 #: Documents that share so many percent of their shingles are near duplicates.
 SIMILAR = 80
 
@@ -31,9 +32,13 @@ def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def in_one_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognizable language."""
-    found = languages.with_language(packed(docs), languages.learn_languages(docs.select("doc_id", "text", "lang")))
-    known = (F.col("language.lang_pred") != languages.UNDETERMINED) & (F.col("language.score") >= LEAST_LANGUAGE)
+    """Drop documents without a recognizable language; with no labels to learn from, only those without letters."""
+    network = languages.learn_languages(docs.select("doc_id", "text", "lang"))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found, chance = languages.with_language(packed(docs), network), 1 / len(network.languages)
+    least = chance + ABOVE_CHANCE * (1 - chance)
+    known = (F.col("language.lang_pred") != languages.UNDETERMINED) & (F.col("language.score") >= least)
     return unpacked(found.where(known), docs.columns)
 
 
