@@ -41,10 +41,14 @@ CANDIDATES = {
     "phone": re.compile(r"(?<![\w+.])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,14}(?![\w])"),
     "card": re.compile(r"(?<![\w.])[0-9](?:[ -]?[0-9]){12,18}(?![\w])"),
     "ip": re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::{1,2}[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"),
-    "secret": re.compile(r"(?<![\w/+-])(?=[\w/+-]{0,40}[0-9])[A-Za-z0-9_/+-]{16,80}(?![\w/+-])"),
+    "secret": re.compile(r"(?<![\w/+-])(?=[\w/+-]*[0-9])[A-Za-z0-9_/+-]{16,}+(?![\w/+-])"),
 }
 WRITTEN_OUT = re.compile(
     r"(?<![\w.+-])[\w.+-]{1,40} ?(?:\(at\)|\[at\]| at ) ?[\w-]{1,40}(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[\w-]{2,40}){1,3}(?![\w-])", re.I)
+#: What every written-out address has in place of the sign, and the name before it.
+WRITTEN_AT = re.compile(r"\(at\)|\[at\]| at(?= )", re.I)
+NAME_BEFORE = re.compile(r"(?<![\w.+-])[\w.+-]{1,40} ?\Z")
+DOMAIN = re.compile(r"\W(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es)$", re.I)
 HINTS = re.compile(
     r"(?:phone|tel|call|mobile|fax|card|visa|credit|mail|contact|write|ip|host|server|password|passwd|secret|token|key)\W*$", re.I)
 
@@ -86,14 +90,25 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def written_out(text: str) -> list[tuple[int, int]]:
+    """Written-out mail addresses; each search starts at the name before the word for the sign."""
+    found, end = [], 0
+    for at in WRITTEN_AT.finditer(text):
+        first = max(0, at.start() - 42)  # the longest name, a space, and what stands before them
+        name = NAME_BEFORE.search(text[first : at.start()])
+        match = WRITTEN_OUT.match(text, first + name.start()) if name and first + name.start() >= end else None
+        if match:
+            end = match.end()
+            found.append(match.span())
+    return found
+
+
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """Looser proposals of all generators; they may overlap."""
     found = []
     if re.search("[0-9]", text):
         found = [(kind, *match.span()) for kind, pattern in CANDIDATES.items() for match in pattern.finditer(text)]
-    if "dot" in text or "(at)" in text or "[at]" in text:
-        found += [("email", *match.span()) for match in WRITTEN_OUT.finditer(text)]
-    return found
+    return found + [("email", *span) for span in written_out(text)]
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
@@ -108,6 +123,7 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
         len(set(span)) / len(span), switches / len(span), luhn(digits) if digits else 0, bool(HINTS.search(before)),
         span.count(":"), span.count("."), span.count("-"), span.count(" "), "(" in span or "[" in span,
         sum(c.isupper() for c in span) / len(span), before[-1:] in "\"'=", after[:1] in "%$€", digits[:2] in ("19", "20"),
+        bool(DOMAIN.search(span)),
     ]
 
 
@@ -180,7 +196,8 @@ def made_up_examples(random: np.random.Generator) -> tuple[str, str, int]:
         ("secret", 0, f"{word()}-{word()}-{word(4, 9)}-{year}"), ("secret", 0, digits(20)), ("secret", 0, f"{word(14, 20)}{n}"),
         ("secret", 0, f"{word(8, 12)}/{word(6, 9)}/{n}"),
         ("email", 1, f"{word()} (at) {word()}.com"), ("email", 1, f"{word()}.{word()} at {word()} dot org"),
-        ("email", 1, f"{word()}[at]{word()}[dot]net"), ("email", 0, f"{word()} at {word()}. {word()}"),
+        ("email", 1, f"{word()}[at]{word()}[dot]net"), ("email", 1, f"{word()} at {word()}.{('com', 'org', 'net')[n % 3]}"),
+        ("email", 0, f"{word()} at {word()}. {word()}"),
         ("email", 0, f"{word()} at the.{word()}"),
     ]
     kind, label, span = some[random.integers(len(some))]
