@@ -1,9 +1,9 @@
 """Document fingerprints from the words that follow common words.
 
-Every common word is a spot. Its signature is the word itself and the two next words that are not common; the distinct
+Every common word is a spot. Its signature is the word itself and the two next words that are not common. Each distinct
+word is a signature too, so that texts with few common words or none can be compared with all others. The distinct
 signatures of a text, as 32-bit hashes in ascending order, are its fingerprint. Headlines, menus and tables have few
-common words and so weigh little against running text. A text without a whole signature uses its single words instead; one
-without words has an empty fingerprint. Texts are compared by the Jaccard similarity of their fingerprints, and two empty
+common words and so weigh less than running text. A text without words has an empty fingerprint. Texts are compared by the Jaccard similarity of their fingerprints, and two empty
 ones are equal.
 
 Everything here is made of column expressions and joins. Null texts count as empty, and an empty table gives an empty
@@ -34,8 +34,8 @@ def fingerprint(text: Column) -> Column:
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     spots = F.regexp_extract_all(plain, F.lit(SPOT), F.lit(1))
     chains = F.transform(spots, lambda spot: F.hash(F.regexp_replace(spot, f"(?<= ){ANY} ", "")))
-    words = F.transform(F.filter(F.split(plain, " "), lambda word: word != ""), lambda word: F.hash(word))
-    return F.array_sort(F.array_distinct(F.when(plain.rlike(SPOT), chains).otherwise(words)))
+    words = F.transform(F.array_remove(F.array_distinct(F.split(plain, " ")), ""), lambda word: F.hash(word))
+    return F.array_sort(F.array_union(chains, words))
 
 
 def likeness(a: Column, b: Column) -> Column:

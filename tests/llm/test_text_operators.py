@@ -106,11 +106,17 @@ def test_fingerprints(docs, spark):
     rows = [(1, "The cat sat on the mat and the dog ran to a big house"), (2, "the CAT sat, on the mat; and the dog ran to a big house"), (3, "ship")]
     prints = docs(rows + ODD).select("doc_id", fingerprints.fingerprint(F.col("text")).alias("fingerprint"))
     got = {r.doc_id: r.fingerprint for r in prints.collect()}
-    assert got[1] == got[2] and len(got[1]) == 7 and got[900] == got[901] == got[902] == [] and got[903] == got[904] != got[3]
+    assert got[1] == got[2] and len(got[1]) == 7 + 12 and got[900] == got[901] == got[902] == [] and got[903] == got[904] != got[3]
     near = fingerprints.matches(prints.where("doc_id = 1"), prints).collect()
     assert [(r.doc_id, r.likeness) for r in sorted(near)] == [(1, 1.0), (2, 1.0)]
 
 
+def test_fingerprints_of_texts_with_and_without_common_words_compare(docs):
+    prints = docs([(1, "alpha beta gamma delta the red fox"), (2, "alpha beta gamma delta ship")]).select(
+        fingerprints.fingerprint(F.col("text")).alias("own")).collect()
+    assert len(set(prints[0].own) & set(prints[1].own)) == 4
+
+
 def test_tokens_match_the_public_library(docs, spark):
     tokenizers = pytest.importorskip("tokenizers")
     pairs, table = tokens.tokenizer(spark)
