@@ -50,8 +50,20 @@ def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that share both doc_id and text, as when a file was loaded twice."""
+    key = ["doc_id", "text_hash"]
+    rows = packed(docs).withColumn("text_hash", F.xxhash64("text"))
+    repeated = saved(rows.where("doc_id IS NOT NULL").groupBy(*key).count().where("count > 1").select(*key), "repeated")
+    if repeated.isEmpty():
+        return docs
+    again = rows.join(repeated, key, "left_semi").dropDuplicates(key)
+    return unpacked(rows.join(repeated, key, "left_anti").unionByName(again), docs.columns)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one row of each document."""
+    docs = without_repeats(docs)
     gone = near_duplicates.near_duplicates(docs, SIMILAR).where("NOT kept").select("doc_id").distinct()
     return docs.join(saved(gone, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
 
