@@ -2,11 +2,11 @@
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z lower-cased. All pairs of
 neighbouring words of a document are joined with the pairs of the templates. Each match votes for a diagonal: the
-document's position less the template's. Votes are counted for each document, template and diagonal; neighbouring
-diagonals of one template are merged, which bridges a word added or left out; a span counts when enough of the template's
-pairs voted for it.
+document's position less the template's. Votes are counted for each document, template and diagonal.
 
-A short template must match whole. A longer one, such as the opening of a license, needs ``SHARE`` of its pairs. Each
+A short template must match whole, on one diagonal. A longer one, such as a passage of a license, needs ``SHARE`` of its
+pairs. Words added or left out spread these over diagonals, so diagonals near each other are taken together where they have
+enough votes, and then verified: only different pairs of the template that follow each other in its order count. Each
 template has a label, and the short ones that only name a license also count as base phrases.
 
 Null and empty texts have no words and no spans; a row with a null doc_id gets none either. Rows that share a doc_id
@@ -15,6 +15,7 @@ share their spans. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,12 +51,40 @@ PASSAGES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
     "license as published by the free software foundation": "gpl",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+    "software": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+    "warranties of merchantability fitness for a particular purpose and noninfringement": "mit",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+    "disclaimer": "bsd",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties "
+    "including but not limited to the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "the software is provided as is and the author disclaims all warranties with regard to this software including all "
+    "implied warranties of merchantability and fitness": "isc",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an "
+    "as is basis without warranties or conditions of any kind either express or implied": "apache",
+    "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright "
+    "license to reproduce prepare derivative works of publicly display publicly perform sublicense and distribute the work "
+    "and such derivative works in source or object form": "apache",
+    "this program is distributed in the hope that it will be useful but without any warranty without even the implied "
+    "warranty of merchantability or fitness for a particular purpose see the gnu general public license for more details": "gpl",
+    "you may convey verbatim copies of the program s source code as you receive it in any medium provided that you "
+    "conspicuously and appropriately publish on each copy an appropriate copyright notice": "gpl",
+    "covered software is provided under this license on an as is basis without warranty of any kind either expressed implied "
+    "or statutory": "mpl",
+    "except as expressly set forth in this agreement the program is provided on an as is basis without warranties or "
+    "conditions of any kind either express or implied": "epl",
 }
 #: Templates of up to so many words must match whole.
 WHOLE = 6
 SHARE = 0.7
-#: Diagonals at most so far apart are one span.
+#: So many words may be added or left out for each pair of a template that is missing.
 DRIFT = 3
+#: The most that diagonals of one span lie apart, in thousandths of the template's pairs.
+SPREAD = round(1000 * DRIFT * (1 - SHARE))
 
 
 def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,6 +105,22 @@ def templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "pair long, template int, label string, base boolean, pairs int, start int")
 
 
+def in_order(starts: list[int], diagonals: list[int]) -> tuple[int, int, int]:
+    """How many of the matches follow each other in template and document alike, at most; the first and last position."""
+    ends: list[tuple[int, int]] = []  # for each length, the least position at which such a row ends, and where it began
+    # of the matches of one template position at most one counts, so the later ones in the document come first
+    for start, at in sorted(((s, s + d) for s, d in zip(starts, diagonals)), key=lambda x: (x[0], -x[1])):
+        place = bisect_left(ends, (at,))
+        ends[place : place + 1] = [(at, ends[place - 1][1] if place else at)]
+    return len(ends), ends[-1][1], ends[-1][0]
+
+
+def verified(starts: pd.Series, diagonals: pd.Series) -> pd.DataFrame:
+    rows = [in_order(np.concatenate(list(own)).tolist(), np.repeat(places, [len(x) for x in own]).tolist())
+            for own, places in zip(starts, diagonals)]
+    return pd.DataFrame(rows, columns=["votes", "first", "last"])
+
+
 def license_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, template, label, base, first_word, last_word, share) for each place where a template stands."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -84,18 +129,28 @@ def license_spans(docs: DataFrame) -> DataFrame:
     votes = pairs.join(F.broadcast(templates(docs.sparkSession)), "pair").withColumn("diagonal", F.col("at") - F.col("start"))
     place = ["doc_id", "template", "label", "base", "pairs"]
     votes = saved(votes.groupBy(*place, "diagonal").agg(
-        F.countDistinct("start").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")), "license-votes")
-
-    # a short template must have all pairs on one diagonal; parts of a longer one may lie on neighbouring diagonals
-    short = F.col("pairs") < WHOLE
-    whole = votes.where(short & (F.col("votes") == F.col("pairs")))
-    order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT, F.lit(True))
-    spans = votes.where(~short).withColumn("span", F.sum(apart.cast("int")).over(order))
-    spans = spans.groupBy(*place, "span").agg(
-        F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
-    spans = spans.where(F.col("votes") >= SHARE * F.col("pairs")).drop("span")
-    return whole.drop("diagonal").unionByName(spans).select(
+        F.collect_set("start").alias("starts"), F.min("at").alias("first"), F.max("at").alias("last")), "license-votes")
+    votes = votes.withColumn("votes", F.size("starts"))
+
+    short, enough = F.col("pairs") < WHOLE, F.col("votes") >= SHARE * F.col("pairs")
+    whole = votes.where(short & (F.col("votes") == F.col("pairs"))).drop("starts", "diagonal")
+    longer = votes.where(~short).withColumn("scaled", F.floor(1000 * F.col("diagonal") / F.col("pairs")).cast("long"))
+    order = Window.partitionBy("doc_id", "template").orderBy("scaled")
+    near = F.sum("votes").over(order.rangeBetween(-SPREAD, SPREAD))
+    longer = longer.withColumn("near", near).where(F.col("near") >= SHARE * F.col("pairs"))
+    after = order.rangeBetween(0, SPREAD)
+    longer = longer.select(*place, F.collect_list("starts").over(after).alias("starts"), F.collect_list("diagonal").over(after).alias("diagonals"))
+    longer = longer.where(F.size(F.array_distinct(F.flatten("starts"))) >= SHARE * F.col("pairs"))
+    verify = F.pandas_udf(verified, "votes int, first long, last long")
+    found = longer.select(*place, verify("starts", "diagonals").alias("found")).select(*place, "found.*").where(enough)
+
+    # a passage is found from several diagonals; of spans that overlap, the one with most votes stays
+    order = Window.partitionBy("doc_id", "template").orderBy("first", "last")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("span", F.sum(F.coalesce(F.col("first") > before, F.lit(True)).cast("int")).over(order))
+    best = F.max(F.struct("votes", (F.col("first") - F.col("last")).alias("short"), "first", "last")).alias("best")
+    spans = found.groupBy(*place, "span").agg(best).select(*place, "best.votes", "best.first", "best.last")
+    return whole.unionByName(spans).select(
         "doc_id", "template", "label", "base", F.col("first").alias("first_word"), (F.col("last") + 1).alias("last_word"),
         F.least(F.lit(1.0), F.col("votes") / F.col("pairs")).alias("share"))
 
