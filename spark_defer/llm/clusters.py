@@ -119,7 +119,7 @@ def moved(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
     sums = parts.groupBy("cluster", "position").agg(
         F.sum(F.col("part").cast("decimal(38,0)")).alias("total"), F.sum("vectors").alias("vectors"))
     result = centroids.copy()
-    for row in sums.toLocalIterator():  # one row for each component of a centroid
+    for row in sums.collect():  # one row for each component of a centroid
         result[row.cluster, row.position] = int(row.total) // row.vectors
     return result
 

@@ -201,7 +201,7 @@ def moved(trees: DataFrame, codebooks: np.ndarray) -> np.ndarray:
     found = found.groupBy("part", "entry", "position").agg(
         F.sum(F.col("sum").cast("decimal(38,0)")).alias("total"), F.sum("points").alias("points"))
     result = codebooks.copy()
-    for row in found.toLocalIterator():  # one row for each component of an entry
+    for row in found.collect():  # one row for each component of an entry
         result[row.part, row.entry, row.position] = int(row.total) // row.points
     return result
 
