@@ -17,6 +17,8 @@ from spark_defer.llm.common import documents, saved
 #: How far the score of a document's likeliest language must lie above chance, as a share of the way from chance to 1.
 #: With four languages, chance alone gives 0.25, and 0.35 is needed.
 ABOVE_CHANCE = 2 / 15
+#: A document whose own lines hold a smaller share of its characters than this is a copy of earlier ones and goes.
+OWN_SHARE = 0.1
 #: Documents that share so many percent of their shingles are near duplicates.
 SIMILAR = 80
 
@@ -33,7 +35,8 @@ def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def in_one_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognizable language; with no labels to learn from, only those without letters."""
-    network = languages.learn_languages(docs.select("doc_id", "text", "lang"))
+    labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None).cast("string"))
+    network = languages.learn_languages(labelled.select("doc_id", "text", "lang"))
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found, chance = languages.with_language(packed(docs), network), 1 / len(network.languages)
@@ -43,9 +46,15 @@ def in_one_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that an earlier document has too; n_chars follows the text that stays."""
+    """Drop lines that an earlier document has too, and documents of which next to nothing stays.
+
+    The rest of a copied document, such as a line too short to count, says nothing by itself. n_chars follows the text
+    that stays. Documents without a line in common with others are left alone, empty ones too.
+    """
     rows = packed(docs)
-    rows = shared_lines.without_shared_lines(rows, shared_lines.index_lines(rows)).withColumn("text", F.col("lines.text"))
+    rows = shared_lines.without_shared_lines(rows, shared_lines.index_lines(rows))
+    own = F.length(F.trim("lines.text")) >= OWN_SHARE * F.length("text")
+    rows = rows.where((F.col("lines.n_dropped") == 0) | own).withColumn("text", F.when(F.col("text").isNotNull(), F.col("lines.text")))
     left = unpacked(rows, docs.columns)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
