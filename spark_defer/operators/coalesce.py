@@ -5,16 +5,18 @@ the open cycle when it arrives before the cycle's release, and the cycle's relea
 earliest pending copy empties the shared entry); otherwise it opens a new cycle. Each cycle is emitted once, with its last
 member's payload.
 
-The rule is sequential within a fingerprint, yet no fingerprint has to fit one task:
+The rule is sequential within a fingerprint, yet no fingerprint has to fit one task. Rows of one fingerprint and
+millisecond are always in one cycle, so they are first added up to one *moment*. Fingerprints of up to ``KEY_MOMENTS``
+moments are folded in one pass. The others take three:
 
-1. Rows of one fingerprint and millisecond are always in one cycle, so they are first added up to one *moment*.
-2. The moments are cut into hours. Each hour tells, for every release that a cycle open before it may have, which release
+1. The moments are cut into hours. Each hour tells, for every release that a cycle open before it may have, which release
    is open after it. That is a short step function, as most ways through an hour soon meet.
-3. One pass over these steps gives the release that is open when each hour begins.
-4. All hours are then finished in parallel, and the parts of a cycle that spans several hours are joined.
+2. One pass over these steps gives the release that is open when each hour begins.
+3. All hours are then finished in parallel.
 
-A task holds one hour of one fingerprint at most: 3.6 million moments, however many rows there are. Payloads take no part
-in the steps; each cycle fetches its own from the written moments.
+Both ways give the part of each cycle that lies in each hour, and these parts are joined. A task holds one hour of one
+large fingerprint at most: 3.6 million moments, however many rows there are. Payloads take no part in the steps; each
+cycle fetches its own from the written moments.
 """
 
 from __future__ import annotations
@@ -32,20 +34,22 @@ from spark_defer.sources.sinks import write_table
 
 HOUR_MS = 3_600_000
 NEVER, ALWAYS = -(2**62), 2**62
+#: Moments of one fingerprint that a task folds at once.
+KEY_MOMENTS = 200_000
 
 
-def _whole_hours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut sorted rows anew, so that no piece ends within an hour of a key."""
+def _whole(batches: Iterator[pd.DataFrame], *group: str) -> Iterator[pd.DataFrame]:
+    """Cut sorted rows anew, so that no piece ends within rows that are equal in the ``group`` columns."""
     kept: list[pd.DataFrame] = []
     for batch in batches:
         if batch.empty:
             continue
-        key, hour = batch["key"].iloc[-1], batch["hour"].iloc[-1]
-        cut = int(((batch["key"] != key) | (batch["hour"] != hour)).sum())
+        last = batch[list(group)].iloc[-1]
+        cut = int((batch[list(group)] != last).any(axis=1).sum())
         if cut:
             yield pd.concat([*kept, batch.iloc[:cut]], ignore_index=True)
             kept = []
-        elif kept and (kept[-1]["key"].iloc[-1] != key or kept[-1]["hour"].iloc[-1] != hour):
+        elif kept and (kept[-1][list(group)].iloc[-1] != last).any():
             yield pd.concat(kept, ignore_index=True)
             kept = []
         kept.append(batch.iloc[cut:])
@@ -87,7 +91,7 @@ class _Hours:
 
 def _steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each hour: with an open release up to ``upto``, which ``release`` is open after it and how many cycles it opens."""
-    for rows in _whole_hours(batches):
+    for rows in _whole(batches, "key", "hour"):
         hours = _Hours(rows)
         last, jump = np.arange(hours.n + 1), np.append(hours.next, hours.n)
         opened = np.append(rows["opened"].to_numpy(), 0)
@@ -129,7 +133,7 @@ def _open_releases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The part of each cycle that lies in each hour."""
-    for rows in _whole_hours(batches):
+    for rows in _whole(batches, "key", "hour"):
         ahead = rows["members"] == 0
         before, rows = rows[ahead], rows[~ahead]
         hours = _Hours(rows)
@@ -144,17 +148,75 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = upto + (before["opened"].to_numpy() - (upto - added)[hours.starts])[hours.group]
         cuts = np.flatnonzero(hours.first | opens)
         yield pd.DataFrame({
-            "key": rows["key"].to_numpy()[cuts], "cycle_no": number[cuts],
+            "key": rows["key"].to_numpy()[cuts], "hour": rows["hour"].to_numpy()[cuts], "cycle_no": number[cuts],
             "members": np.add.reduceat(rows["members"].to_numpy(), cuts),
             "first_arrival": hours.arrival[cuts], "last_arrival": hours.arrival[np.append(cuts[1:], hours.n) - 1],
             "release": np.minimum.reduceat(hours.release, cuts),
         })
 
 
+def _folded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The part of each cycle that lies in each hour, from all moments of each key."""
+    for rows in _whole(batches, "key"):
+        n, keys, hours = len(rows), rows["key"].to_numpy(), rows["hour"].to_numpy()
+        arrival, release = rows["arrival"].to_numpy(), rows["release"].to_numpy()
+        first = np.append(True, keys[1:] != keys[:-1])
+        starts = np.flatnonzero(first)
+        ends = np.append(starts[1:], n)
+        opens = first.copy()
+        several = ends - starts > 1
+        for a, b in zip(starts[several].tolist(), ends[several].tolist()):
+            # a cycle ends at the first moment that is not before the release of any member up to then
+            after = np.minimum.accumulate(np.searchsorted(arrival[a:b], release[a:b])[::-1])[::-1].tolist()
+            here = 0
+            while here < b - a:
+                opens[a + here] = True
+                here = after[here]
+        upto = np.cumsum(rows["opened"].to_numpy() * opens)
+        ahead = np.append(0, upto)[starts]
+        cuts = np.flatnonzero(opens | np.append(True, hours[1:] != hours[:-1]))
+        yield pd.DataFrame({
+            "key": keys[cuts], "hour": hours[cuts], "cycle_no": (upto - ahead[np.cumsum(first) - 1])[cuts],
+            "members": np.add.reduceat(rows["members"].to_numpy(), cuts), "first_arrival": arrival[cuts],
+            "last_arrival": arrival[np.append(cuts[1:], n) - 1], "release": np.minimum.reduceat(release, cuts),
+        })
+
+
+def _longs(*names: str) -> list[T.StructField]:
+    return [T.StructField(name, T.LongType()) for name in names]
+
+
+def hourly_parts(moments: DataFrame) -> DataFrame:
+    """The part of each cycle that lies in each hour: key, hour, cycle_no, members, first_arrival, last_arrival, release.
+
+    ``moments`` is a written table of key, arrival, release, members and opened.
+    """
+    name = moments.schema["key"]
+    result = T.StructType([name, *_longs("hour", "cycle_no", "members", "first_arrival", "last_arrival", "release")])
+    hour = F.floor(F.col("arrival") / F.lit(HOUR_MS)).alias("hour")
+    placed = moments.select("key", hour, "arrival", "release", "members", "opened")
+    large = placed.groupBy("key").count().where(F.col("count") > KEY_MOMENTS).select("key")
+    path = f"{work_dir(moments.sparkSession, 'large-keys')}/table"
+    write_table(large, path)
+    large = moments.sparkSession.read.schema(large.schema).parquet(path)
+    any_large = not large.isEmpty()
+    small = placed.join(large, "key", "left_anti") if any_large else placed
+    parts = small.repartition("key").sortWithinPartitions("key", "arrival").mapInPandas(_folded, result)
+    if not any_large:
+        return parts
+    placed = placed.join(large, "key", "left_semi").select(*placed.columns)
+    steps = placed.repartition("key", "hour").sortWithinPartitions("key", "hour", "arrival").mapInPandas(
+        _steps, T.StructType([name, *_longs("hour", "upto", "release", "opened")]))
+    before = steps.repartition("key").sortWithinPartitions("key", "hour", "upto").mapInPandas(
+        _open_releases, T.StructType([name, *_longs("hour", "arrival", "release", "members", "opened")]))
+    return parts.unionByName(placed.unionByName(before).repartition("key", "hour")
+                             .sortWithinPartitions("key", "hour", "arrival").mapInPandas(_parts, result))
+
+
 def cycles(rows: DataFrame, key: str = "fingerprint", arrival: str = "arrival_ms",
            release: str = "release_ms", order: Sequence[str] = ("partition", "offset"),
            carry: Sequence[str] = ("partition", "offset", "value"),
-           first_carry: Sequence[str] = (), state: DataFrame | None = None) -> DataFrame:
+           first_carry: Sequence[str] = ()) -> DataFrame:
     """One row per delay cycle of each key.
 
     Output: ``key, cycle_no, members, first_arrival_ms, release_ms``, the ``carry`` columns of the cycle's last member, and
@@ -162,35 +224,16 @@ def cycles(rows: DataFrame, key: str = "fingerprint", arrival: str = "arrival_ms
     millisecond.
 
     Every release is later than its row's arrival. Rows without a key, an arrival or a release belong to no cycle.
-
-    ``state`` optionally gives each key's open cycle from an earlier run, in the form of the output; the rows, which all
-    arrive later, then continue that cycle.
     """
-    def longs(*names: str) -> list[T.StructField]:
-        return [T.StructField(name, T.LongType()) for name in names]
-
     last, first = F.struct(*dict.fromkeys([*order, *carry])), F.struct(*dict.fromkeys([*order, *first_carry]))
     moments = rows.dropna(subset=[key, arrival, release]).groupBy(F.col(key).alias("key"), F.col(arrival).alias("arrival")).agg(
         F.min(release).alias("release"), F.count(F.lit(1)).alias("members"), F.lit(1).cast("long").alias("opened"),
         F.max(last).alias("last"), F.min(first).alias("first"))
-    if state is not None:
-        moments = moments.unionByName(state.select(
-            F.col(key).alias("key"), F.col("first_arrival_ms").alias("arrival"), F.col("release_ms").alias("release"),
-            "members", F.col("cycle_no").alias("opened"), last.alias("last"), first.alias("first")))
     spark, path = rows.sparkSession, f"{work_dir(rows.sparkSession, 'moments')}/table"
     write_table(moments, path)
     moments = spark.read.schema(moments.schema).parquet(path)
 
-    name = T.StructField("key", rows.schema[key].dataType)
-    hour = F.floor(F.col("arrival") / F.lit(HOUR_MS)).alias("hour")
-    placed = moments.select("key", hour, "arrival", "release", "members", "opened")
-    steps = placed.repartition("key", "hour").sortWithinPartitions("key", "hour", "arrival").mapInPandas(
-        _steps, T.StructType([name, *longs("hour", "upto", "release", "opened")]))
-    before = steps.repartition("key").sortWithinPartitions("key", "hour", "upto").mapInPandas(
-        _open_releases, T.StructType([name, *longs("hour", "arrival", "release", "members", "opened")]))
-    parts = placed.unionByName(before).repartition("key", "hour").sortWithinPartitions("key", "hour", "arrival").mapInPandas(
-        _parts, T.StructType([name, *longs("cycle_no", "members", "first_arrival", "last_arrival", "release")]))
-    found = parts.groupBy("key", "cycle_no").agg(
+    found = hourly_parts(moments).groupBy("key", "cycle_no").agg(
         F.sum("members").alias("members"), F.min("first_arrival").alias("first_arrival"),
         F.max("last_arrival").alias("last_arrival"), F.min("release").alias("release"))
     if carry:

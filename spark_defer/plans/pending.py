@@ -6,11 +6,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spark_defer.functions import timing as t
-from spark_defer.operators import coalesce, emit, pending
-from spark_defer.operators.merge import commit, read_latest
-from spark_defer.plans.tables import held_records, valid_records
+from spark_defer.operators import coalesce, emit, pending, pending_table
+from spark_defer.plans.tables import held_records, topic, valid_records
 from spark_defer.session import work_dir
 from spark_defer.sources.records import HEADERS_TYPE
 from spark_defer.sources.sinks import write_table
@@ -114,52 +114,29 @@ def coalesce_savings(spark: SparkSession, data_dir: str, delay_ms: int = HOUR_MS
     return g.where(F.col("n_rows") >= 2).withColumn("saved", F.col("n_rows") - F.col("n_cycles"))
 
 
-def pending_table_merge(spark: SparkSession, data_dir: str, as_of_ms: int = SNAPSHOT_AT,
-                        delay_ms: int = DAY_MS, batch_ms: int = HOUR_MS) -> DataFrame:
-    """The coalesced pending table after merging every hourly arrival batch up to an instant.
-
-    Merging batch after batch (:func:`merge_batches`) and evicting entries
-    released by each batch end leaves exactly the open cycles of the cycle rule
-    over all rows arrived so far: an evicted entry's release is at or before
-    the batch end, so any later row would have opened a new cycle anyway. The
-    whole replay is therefore one pass of the cycle fold, and the table as it
-    stood after any batch is the same fold cut at that batch's end
-    (:func:`pending_table_after`).
-    """
-    rows = _cycle_input(spark, data_dir, delay_ms)
-    return pending_table_after(rows, as_of_ms).select("fingerprint", "value", "ts_ms", "release_ms", "members")
-
-
-def pending_table_after(rows: DataFrame, until_ms: int) -> DataFrame:
-    """The coalesced pending table once every row arrived by ``until_ms`` is merged and due entries evicted."""
-    arrived = rows.where(F.col("arrival_ms") <= F.lit(until_ms))
-    c = coalesce.cycles(arrived, carry=("partition", "offset", "value", "ts_ms"))
-    return c.where(F.col("release_ms") > F.lit(until_ms))
-
-
-def merge_batches(spark: SparkSession, rows: DataFrame, table_path: str, until_ms: int,
-                  batch_ms: int = HOUR_MS) -> DataFrame:
-    """Merge arrival batches into a versioned pending table one at a time, as an hourly job would.
-
-    Each batch is folded in by fingerprint (:func:`merge_pending`), entries
-    released by the batch end are evicted, and the result is committed as the
-    table's next version, readable after every batch.
-    """
-    rows = rows.where(F.col("arrival_ms") <= F.lit(until_ms)).withColumn(
-        "_batch", F.floor(F.col("arrival_ms") / F.lit(batch_ms)).cast("bigint"))
-    staged = f"{table_path}_batches"
-    rows.write.partitionBy("_batch").parquet(staged)
-    batches = [r[0] for r in spark.read.parquet(staged).select("_batch").distinct().orderBy("_batch").collect()]
-    for b in batches:
-        batch = spark.read.parquet(f"{staged}/_batch={b}")
-        merged = merge_pending(batch, read_latest(spark, table_path), min((b + 1) * batch_ms, until_ms))
-        commit(merged, spark, table_path)
-    return read_latest(spark, table_path)
-
-
-def merge_pending(batch: DataFrame, state: DataFrame | None, batch_end_ms: int) -> DataFrame:
-    """Fold one batch of rows into a coalesced pending table and evict what is released by the batch end."""
-    c = coalesce.cycles(batch, carry=("partition", "offset", "value", "ts_ms"), state=state)
-    return c.where(F.col("release_ms") > F.lit(batch_end_ms)).select(
-        "fingerprint", "cycle_no", "members", "first_arrival_ms", "release_ms", "partition", "offset", "value", "ts_ms"
-    )
+def merged_table(spark: SparkSession, rows: DataFrame, until_ms: int, every_ms: int) -> str:
+    """A new stored pending table with all hours up to an instant merged into it, ``every_ms`` of them at a time."""
+    out = work_dir(spark, "pending-table")
+    period = F.floor(F.col("arrival_ms") / F.lit(every_ms)).cast("bigint").alias("period")
+    write_table(rows.where(F.col("arrival_ms") < until_ms).select("*", period), f"{out}/arrivals", partitionBy="period")
+    arrivals = spark.read.schema(T.StructType([*rows.schema, T.StructField("period", T.LongType())])).parquet(f"{out}/arrivals")
+    for (number,) in arrivals.select("period").distinct().orderBy("period").collect():
+        end = min((number + 1) * every_ms, until_ms)
+        pending_table.merge_hours(spark, f"{out}/table", arrivals.where(F.col("period") == number), end)
+    return f"{out}/table"
+
+
+def pending_table_merge(spark: SparkSession, data_dir: str, as_of_ms: int = SNAPSHOT_AT, delay_ms: int = DAY_MS,
+                        every_ms: int = 4 * DAY_MS) -> DataFrame:
+    """The stored pending table after merging every hourly arrival batch up to an instant."""
+    path = merged_table(spark, _cycle_input(spark, data_dir, delay_ms).drop("key", "headers"), as_of_ms, every_ms)
+    return pending_table.table_at(spark, path, as_of_ms).select("fingerprint", "value", "ts_ms", "release_ms", "members")
+
+
+def pending_table_merge_history(spark: SparkSession, data_dir: str, delay_ms: int = DAY_MS, every_ms: int = 4 * DAY_MS) -> DataFrame:
+    """Every state of every entry of the stored pending table, with the hours after which it stood there."""
+    last = topic(spark, data_dir).agg(F.unix_millis(F.max("arrival"))).first()[0]
+    end = 0 if last is None else (last // HOUR_MS + 1) * HOUR_MS
+    path = merged_table(spark, _cycle_input(spark, data_dir, delay_ms).drop("key", "headers"), end, every_ms)
+    return pending_table.history(spark, path, end).select(
+        "fingerprint", "from_ms", "until_ms", "value", "ts_ms", "release_ms", "members")

@@ -1,15 +1,22 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from spark_defer.operators import coalesce
 from spark_defer.operators.heavy import heavy_hitters
-from spark_defer.plans.pending import merge_batches, pending_table_after
 from spark_defer.streaming import replay
 
 SCHEMA = "fingerprint string, partition int, offset long, arrival_ms long, ts_ms long, release_ms long, value string"
 
 
+@pytest.fixture(params=["in one pass", "by hours"])
+def way(request, monkeypatch):
+    """Fold all fingerprints whole, or cut all of them into hours."""
+    if request.param == "by hours":
+        monkeypatch.setattr(coalesce, "KEY_MOMENTS", 0)
+
+
 def brute_cycles(rows):
     """Sequential fold of the cycle rule, written out plainly."""
     out = []
@@ -59,7 +66,7 @@ def test_duplicate_cases(spark):
     assert [g[4] for g in got] == [20001]
 
 
-def test_matches_brute_force_on_random_rows(spark):
+def test_matches_brute_force_on_random_rows(spark, way):
     rnd = random.Random(7)
     rows = []
     for i in range(400):
@@ -71,7 +78,7 @@ def test_matches_brute_force_on_random_rows(spark):
     assert spark_cycles(spark, rows) == brute_cycles(rows)
 
 
-def test_cycles_across_many_hours(spark):
+def test_cycles_across_many_hours(spark, way):
     """One key over two days, with waits from a millisecond to many hours, quiet hours and crowded ones."""
     rnd, hour = random.Random(11), 3_600_000
     rows = []
@@ -94,21 +101,6 @@ def test_emitted_cycles_are_numbered_across_quiet_days(spark):
         ("a", 1, day), ("a", 2, 7 * day), ("a", 3, 7 * day + 9), ("b", 1, 0)]
 
 
-def test_hourly_merges_equal_one_pass(spark, tmp_path):
-    rnd = random.Random(3)
-    rows = []
-    for i in range(300):
-        a = rnd.randrange(0, 10 * 3_600_000)
-        rows.append((rnd.choice(["x", "y", "z"]), 0, i, a, a - rnd.randrange(0, 100_000), 0, f"v{i}"))
-    rows = [r[:5] + (max(r[4] + 5_400_000, r[3] + 1), r[6]) for r in rows]
-    df = spark.createDataFrame(rows, SCHEMA)
-    until = 7 * 3_600_000 + 123
-    merged = merge_batches(spark, df, str(tmp_path / "table"), until)
-    one = pending_table_after(df, until)
-    cols = ["fingerprint", "members", "release_ms", "offset", "value"]
-    assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, one.select(*cols).collect()))
-
-
 def test_heavy_hitters_bounds(spark):
     keys = ["hot"] * 3000 + ["warm"] * 150 + [f"k{i}" for i in range(6000)] + [None] * 500
     random.Random(1).shuffle(keys)
