@@ -10,9 +10,10 @@ it cannot produce the canonical text by itself.
 Canonical text: no white space, object members sorted by key in code point
 order at every depth, arrays in order, strings written as literal UTF-8 with
 only quote, backslash and control characters escaped, and every number whose
-value is an integer written as that integer in plain decimal. Other numbers are
-written as their exact, normalised decimal value, so equal values give equal
-text.
+value is an integer of up to ``PLAIN_DIGITS`` digits written as that integer in
+plain decimal. Other numbers are written as their exact, normalised decimal
+value, with an exponent where the digits would be many, so equal values give
+equal text and no number's text is much longer than what was received.
 """
 
 from __future__ import annotations
@@ -24,24 +25,24 @@ from json.decoder import scanstring
 
 BOM = "﻿"
 
-# An integer whose plain text would be longer cannot be held; its payload is rejected with REASON_NUMBER.
-MAX_TEXT = 100_000_000
-# Integers of more digits are kept as text, as reading them as numbers takes quadratic time.
-_LONG_INTEGER = 4000
+# Integers of more digits are written with an exponent.
+PLAIN_DIGITS = 1000
+# A payload whose short-written numbers would grow by more characters than this has those of over 20 digits written with an
+# exponent too, so that its text can always be held.
+MAX_GROWTH = 100_000_000
 
 REASON_NULL = "null_value"
 REASON_MALFORMED = "malformed_json"
 REASON_ROOT = "root_not_object"
 REASON_INPUTS = "inputs_not_object"
-REASON_NUMBER = "number_too_large"
 
 
-class NumberTooLarge(Exception):
-    """An integer whose plain decimal text no string can hold."""
+class _Grown(Exception):
+    """The plain text of a payload's numbers is too long."""
 
 
 class _Number:
-    """A JSON number that is no integer or a very long one, kept as its exact normalised decimal text."""
+    """A JSON number that is no integer or a long one, kept as its exact normalised decimal text."""
 
     __slots__ = ("text",)
 
@@ -55,20 +56,29 @@ class _Number:
         return hash(self.text)
 
 
-_seen_fraction = [False]
+class _Reading:
+    """What has been seen of the payload at hand, and how many digits its integers may have in plain text."""
+
+    fraction = False
+    growth = 0
+    digits = PLAIN_DIGITS
+
+    @classmethod
+    def start(cls, digits: int = PLAIN_DIGITS) -> None:
+        cls.fraction, cls.growth, cls.digits = False, 0, digits
 
 
 def _parse_int(text: str):
-    return int(text) if len(text) < _LONG_INTEGER else _long(text)
+    return int(text) if len(text) <= 20 else _parse_float(text)
 
 
-def _long(text: str) -> _Number:
-    _seen_fraction[0] = True
+def _exact(text: str) -> _Number:
+    _Reading.fraction = True
     return _Number(text)
 
 
 def _parse_float(text: str):
-    """The value of a number with a fraction or an exponent, worked out on its digits."""
+    """The value of a number that may have a fraction or an exponent, worked out on its digits."""
     mantissa, _, power = text.lower().partition("e")
     whole, _, fraction = mantissa.lstrip("-").partition(".")
     digits = (whole + fraction).lstrip("0")
@@ -77,18 +87,19 @@ def _parse_float(text: str):
         return 0
     exponent = int(power or 0) - len(fraction) + len(digits) - len(coeff)
     sign, n = "-" if text[0] == "-" else "", len(coeff)
-    if exponent >= 0:
-        if n + exponent > MAX_TEXT:
-            raise NumberTooLarge
-        return _parse_int(sign + coeff + "0" * exponent)
     point = n + exponent  # position of the decimal point in coeff
-    if point > 0:
+    if exponent >= 0 and point <= _Reading.digits:
+        _Reading.growth += max(0, point - len(text))
+        if _Reading.growth > MAX_GROWTH:
+            raise _Grown
+        return int(sign + coeff + "0" * exponent)
+    if exponent < 0 < point:
         body = coeff[:point] + "." + coeff[point:]
-    elif point > -20:
+    elif exponent < 0 and point > -20:
         body = "0." + "0" * (-point) + coeff
     else:
         body = coeff[0] + ("." + coeff[1:] if n > 1 else "") + f"E{point - 1}"
-    return _long(sign + body)
+    return _exact(sign + body)
 
 
 def _reject_constant(name: str):
@@ -113,6 +124,16 @@ def parse(text: str, decoder: json.JSONDecoder | None = None):
         return _parse_deep(text)
 
 
+def read(text: str, decoder: json.JSONDecoder | None = None):
+    """:func:`parse`, with all numbers short enough for the payload's text to be held."""
+    try:
+        _Reading.start()
+        return parse(text, decoder)
+    except _Grown:
+        _Reading.start(20)
+        return parse(text, decoder)
+
+
 _TOKEN = re.compile(
     r'[ \t\n\r]*(?:(?P<mark>[\[\]{},:"])|(?P<number>-?(?:0|[1-9][0-9]*)(?P<float>(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?))'
     r"|(?P<word>true|false|null)|(?P<end>$(?!\n)))")
@@ -198,12 +219,16 @@ def dump(obj, has_fraction: bool) -> str:
         out = None
     if out is None:
         out = _dump_slow(obj)
+    return writable(out)
+
+
+def writable(text: str) -> str:
+    """The text with lone surrogates, which UTF-8 cannot hold, as the escapes they came from."""
     try:
-        out.encode("utf-8")
+        text.encode("utf-8")
     except UnicodeEncodeError:
-        # lone surrogates from \uD800-style escapes: keep them as JSON escapes
-        out = out.encode("utf-8", "backslashreplace").decode("utf-8")
-    return out
+        return text.encode("utf-8", "backslashreplace").decode("utf-8")
+    return text
 
 
 def root_type(obj) -> str:
@@ -227,6 +252,25 @@ def mark(obj: dict, field: str = "second", value: str = "Y") -> dict:
     return {**obj, "inputs": new_inputs}
 
 
+def check(text, decoder: json.JSONDecoder | None = None):
+    """Parse one payload and check its shape: ``(reason, root_type, value, has_fraction)``.
+
+    ``reason`` is None for a valid payload. A payload that cannot be parsed has no root type.
+    """
+    if text is None:
+        return REASON_NULL, None, None, False
+    try:
+        obj = read(text, decoder)
+    except ValueError:
+        return REASON_MALFORMED, None, None, False
+    kind, reason = root_type(obj), None
+    if kind != "object":
+        reason = REASON_ROOT
+    elif not isinstance(obj.get("inputs"), dict | None):
+        reason = REASON_INPUTS
+    return reason, kind, obj, _Reading.fraction
+
+
 def decode(text, decoder: json.JSONDecoder | None = None):
     """Decode one payload.
 
@@ -234,24 +278,20 @@ def decode(text, decoder: json.JSONDecoder | None = None):
     valid payload; ``canonical`` is set for every parsed value; ``marked`` only
     for valid payloads.
     """
-    if text is None:
-        return REASON_NULL, None, None, None
-    _seen_fraction[0] = False
-    try:
-        obj = parse(text, decoder)
-    except ValueError:
-        return REASON_MALFORMED, None, None, None
-    except NumberTooLarge:
-        return REASON_NUMBER, None, None, None
-    frac = _seen_fraction[0]
-    rtype = root_type(obj)
-    canonical = dump(obj, frac)
-    if rtype != "object":
-        return REASON_ROOT, rtype, canonical, None
-    inputs = obj.get("inputs")
-    if inputs is not None and not isinstance(inputs, dict):
-        return REASON_INPUTS, rtype, canonical, None
-    return None, rtype, canonical, dump(mark(obj), frac)
+    reason, kind, obj, fraction = check(text, decoder)
+    canonical = None if kind is None else dump(obj, fraction)
+    return reason, kind, canonical, dump(mark(obj), fraction) if reason is None else None
+
+
+def member(obj, path: tuple[str, ...], kind: type):
+    """The member at a path of keys if it is a string (``str``) or an integer of 64 bits (``int``), else None."""
+    for key in path:
+        obj = obj.get(key) if isinstance(obj, dict) else None
+    if type(obj) is not kind:
+        return None
+    if kind is str:
+        return writable(obj)
+    return obj if -(2**63) <= obj < 2**63 else None
 
 
 def paths(text, decoder: json.JSONDecoder | None = None):
@@ -261,8 +301,8 @@ def paths(text, decoder: json.JSONDecoder | None = None):
     array level. The root itself is not a path.
     """
     try:
-        obj = parse(text, decoder)
-    except (ValueError, NumberTooLarge):
+        obj = read(text, decoder)
+    except ValueError:
         return None
     found = set()
 

@@ -25,10 +25,10 @@ def _topic_path(data_dir: str) -> str:
 
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write rejected rows with their reason to a quarantine table and valid rows on; returns the quarantine."""
-    checked = checked_records(spark, data_dir)
+    checked = checked_records(spark, data_dir, texts=())
     out = work_dir(spark, "quarantine")
     # decode once, then fan out to both tables
-    write_table(checked.drop("canonical", "marked", "root_type"), f"{out}/_checked")
+    write_table(checked.drop("root_type"), f"{out}/_checked")
     c = spark.read.parquet(f"{out}/_checked")
     write_table(c.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), f"{out}/quarantine")
     write_table(c.where(F.col("valid")).select("partition", "offset", "key", "value", "ts_ms", "arrival_ms", "headers"),
@@ -103,7 +103,7 @@ def emission_table_merge(spark: SparkSession, data_dir: str, delay_ms: int = t.D
 def release_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid record followed through the recorded stops and restarts to its actual release."""
     runs = run_table(table(spark, data_dir, "runs"))
-    valid = with_payload(assign_run(records(spark, data_dir).drop("key", "headers"), runs)).where("valid")
+    valid = with_payload(assign_run(records(spark, data_dir).drop("key", "headers"), runs), texts=()).where("valid")
     valid = valid.select("partition", "offset", "ts_ms", "arrival_ms", "run_id", "delay_ms")
     followed = follow_restarts(valid, runs)
     return followed.select("partition", "offset", "arrival_ms", "arrival_run", "release_run", "resumes", "release_ms")

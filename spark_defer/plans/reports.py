@@ -20,7 +20,7 @@ MINUTE_MS = 60_000
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected payloads per reason: rows, distinct offsets and arrival range."""
-    rej = checked_records(spark, data_dir).where(~F.col("valid"))
+    rej = checked_records(spark, data_dir, texts=()).where(~F.col("valid"))
     return rej.groupBy("reason").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("partition", "offset").alias("n_offsets"),
@@ -73,7 +73,7 @@ def overdue_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_timeline(spark: SparkSession, data_dir: str, delay_ms: int = t.DEFAULT_DELAY_MS) -> DataFrame:
     """Delayed emissions per minute of release time, and how many of them were overdue."""
-    v = valid_records(spark, data_dir)
+    v = valid_records(spark, data_dir, texts=())
     return v.groupBy(t.floor_to(t.release_ms(delay_ms=delay_ms), MINUTE_MS).alias("minute_ms")).agg(
         F.count(F.lit(1)).alias("n_releases"),
         F.sum(F.when(t.overdue(delay_ms=delay_ms), 1).otherwise(0)).cast("bigint").alias("n_overdue"),
@@ -82,7 +82,7 @@ def release_timeline(spark: SparkSession, data_dir: str, delay_ms: int = t.DEFAU
 
 def release_latency_hourly(spark: SparkSession, data_dir: str, delay_ms: int = t.DEFAULT_DELAY_MS) -> DataFrame:
     """Hold time before the delayed emission, per hour of arrival."""
-    v = valid_records(spark, data_dir).withColumn("_hold", t.wait_ms(delay_ms=delay_ms))
+    v = valid_records(spark, data_dir, texts=()).withColumn("_hold", t.wait_ms(delay_ms=delay_ms))
     return v.groupBy(t.floor_to("arrival_ms", HOUR_MS).alias("hour_ms")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("_hold").alias("min_hold_ms"),
@@ -124,23 +124,26 @@ def redelivery_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer retries: equal key, value and timestamp written at more than one offset.
 
-    Rows are grouped by key, ts_ms and the SHA-256 of the value text, so the
-    shuffle moves a digest rather than the payload; only the groups found are
-    decoded to give their content fingerprint.
+    Rows are grouped by key, ts_ms and the SHA-256 of the value text, so no
+    payload goes through that shuffle. Then one payload of each group found is
+    fetched and decoded to give its content fingerprint.
     """
     r = records(spark, data_dir).where(F.col("value").isNotNull())
-    g = r.groupBy("key", "ts_ms", F.sha2("value", 256).alias("_vh")).agg(
+    groups = r.groupBy("key", "ts_ms", F.sha2("value", 256).alias("_vh")).agg(
         F.countDistinct("partition", "offset").alias("n_offsets"),
         F.array_sort(F.collect_set("offset")).alias("offsets"),
         F.min("arrival_ms").alias("first_arrival_ms"),
-        F.first("value").alias("value"),
-    ).where(F.col("n_offsets") > 1)
-    return with_payload(g).select("key", "ts_ms", "fingerprint", "n_offsets", "offsets", "first_arrival_ms")
+        F.min(F.struct("partition", "offset")).alias("_one"),
+    ).where(F.col("n_offsets") > 1).select("*", "_one.partition", "_one.offset").drop("_one", "_vh")
+    payloads = r.select("partition", "offset", "value").join(groups.select("partition", "offset"), ["partition", "offset"], "left_semi")
+    found = groups.join(payloads.dropDuplicates(["partition", "offset"]), ["partition", "offset"])
+    return with_payload(found, texts=("fingerprint",)).select(
+        "key", "ts_ms", "fingerprint", "n_offsets", "offsets", "first_arrival_ms")
 
 
 def approx_distinct_fingerprints_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct payload contents per arrival day (HyperLogLog++), with exact row counts."""
-    v = valid_records(spark, data_dir)
+    v = valid_records(spark, data_dir, texts=("fingerprint",))
     g = v.groupBy(t.utc_date("arrival_ms").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("fingerprint", rsd).alias("_est")
     )
@@ -229,7 +232,7 @@ def emission_volume_daily(spark: SparkSession, data_dir: str, delay_ms: int = t.
 
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload contents that recur: rows, offsets, keys and arrival range per fingerprint."""
-    v = valid_records(spark, data_dir)
+    v = valid_records(spark, data_dir, texts=("fingerprint",))
     g = v.groupBy("fingerprint").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("partition", "offset").alias("n_offsets"),

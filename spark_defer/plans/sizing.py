@@ -31,7 +31,7 @@ def emission_lag_by_partition(spark: SparkSession, data_dir: str, delay_ms: int
     Equal lags are counted before they are sorted, so a partition sorts its distinct lags only.
     """
     lag = t.wait_ms(delay_ms=delay_ms).alias("lag_ms")
-    counts = valid_records(spark, data_dir).groupBy("partition", lag).agg(F.count(F.lit(1)).alias("n"))
+    counts = valid_records(spark, data_dir, texts=()).groupBy("partition", lag).agg(F.count(F.lit(1)).alias("n"))
     whole = Window.partitionBy("partition")
     ranked = counts.select("partition", "lag_ms", "n", F.sum("n").over(whole).alias("_all"),
                            F.sum("n").over(whole.orderBy("lag_ms")).alias("_upto"))
@@ -49,7 +49,7 @@ def delay_sizing(spark: SparkSession, data_dir: str, delays_ms: Sequence[int] =
 
     Each record adds itself at its arrival and takes itself away at its release; the peaks are those of the running sums.
     """
-    held = with_payload(records(spark, data_dir).withColumn("_bytes", F.octet_length("value"))).where("valid")
+    held = with_payload(records(spark, data_dir).withColumn("_bytes", F.octet_length("value")), texts=()).where("valid")
 
     def change(at, delay: int, sign: int):
         return F.struct(F.lit(delay).cast("bigint").alias("delay_ms"), at.alias("at_ms"), F.lit(sign).cast("bigint").alias("rows"),
@@ -70,7 +70,7 @@ def missed_timer_audit(spark: SparkSession, data_dir: str, delay_ms: int = t.DEF
     An arrival fills the entry and the next timer empties it. Of the timers between two arrivals, therefore, the first
     emits and all others miss. Copies of one delivery count once.
     """
-    rows = valid_records(spark, data_dir, extra=["arrival"]).select(
+    rows = valid_records(spark, data_dir, extra=["arrival"], texts=("fingerprint",)).select(
         "partition", "offset", "arrival", "arrival_ms", "fingerprint", t.release_ms(delay_ms=delay_ms).alias("release_ms"))
     rows = rows.dropDuplicates(["partition", "offset", "arrival"])
     filled = F.struct(F.col("arrival_ms").alias("at_ms"), F.lit(0).alias("timer"), F.lit(1).alias("fills"))
