@@ -1,9 +1,13 @@
-"""Upsert merges into versioned parquet tables.
+"""Tables that jobs keep up below one folder: merged by key, or replaced as a whole.
 
-A table is a folder of numbered versions (``v=000001`` ...). A merge reads the
-latest version, unions the batch, keeps one row per key by a preference order
-and writes the next version, so readers always see a whole version and a
-repeated merge of the same batch leaves the content unchanged.
+A merged table is the log of its merges, each a folder ``v=000001`` and so on. A merge appends the rows that are new or
+better than those present, and rewrites nothing; a repeated merge of the same batch finds nothing to append. Readers take
+the best row of each key (:func:`merged`).
+
+A replaced table shows one version to everyone who reads its folder. Earlier versions stay beside it in hidden folders,
+until somebody clears them away.
+
+Either way a version appears only when it is complete.
 """
 
 from __future__ import annotations
@@ -20,30 +24,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def versions(spark: SparkSession, path: str, unfinished: bool = False) -> list[int]:
-    """Committed version numbers of a table folder, ascending; on request also those whose write never finished."""
+def _names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and (unfinished or fs.exists(st.getPath().suffix("/_SUCCESS"))):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The latest committed version of a table, or None if there is none."""
-    vs = versions(spark, path)
-    if not vs:
-        return None
-    return read_version(spark, path, vs[-1], schema)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
-def read_version(spark: SparkSession, path: str, version: int, schema=None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{path}/v={version:06d}")
+def versions(spark: SparkSession, path: str, unfinished: bool = False) -> list[int]:
+    """Committed version numbers of a table folder, ascending; on request also those whose write never finished."""
+    fs, p = _fs(spark, path)
+    found = [name for name in _names(spark, path) if name.startswith("v=")]
+    return sorted(int(name[2:]) for name in found if unfinished or fs.exists(p.suffix(f"/{name}/_SUCCESS")))
 
 
 def commit(df: DataFrame, spark: SparkSession, path: str) -> int:
@@ -53,17 +43,53 @@ def commit(df: DataFrame, spark: SparkSession, path: str) -> int:
     return nxt
 
 
-def upsert(current: DataFrame | None, batch: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
-    """One row per key from the table and the batch, preferring the least ``prefer`` values."""
-    both = batch if current is None else current.unionByName(batch)
-    cols = [c for c in both.columns if c not in keys and c not in prefer]
-    best = F.min(F.struct(*[F.col(c) for c in prefer], *[F.col(c) for c in cols])).alias("_b")
-    return both.groupBy(*keys).agg(best).select(*keys, *[F.col("_b." + c).alias(c) for c in [*prefer, *cols]]).select(
-        *both.columns
-    )
-
-
-def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> int:
-    """Upsert ``batch`` into the table at ``path`` by ``keys``; returns the new version."""
-    current = read_latest(spark, path, batch.schema)
-    return commit(upsert(current, batch, keys, prefer), spark, path)
+def log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of all merges."""
+    parts = [f"{path}/v={version:06d}" for version in versions(spark, path)]
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+
+
+def best(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
+    """One row per key, with the least ``prefer`` values."""
+    others = [c for c in rows.columns if c not in keys and c not in prefer]
+    least = F.min(F.struct(*prefer, *others)).alias("_best")
+    return rows.groupBy(*keys).agg(least).select(*keys, "_best.*").select(*rows.columns)
+
+
+def merged(spark: SparkSession, path: str, schema, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
+    """The table as merges have left it: the best row of each key."""
+    return best(log(spark, path, schema), keys, prefer)
+
+
+def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> None:
+    """Upsert ``batch`` by ``keys``: a row goes in if its key is new or its ``prefer`` values are less than those present.
+
+    Only the stretch of the table between the batch's least and greatest keys is read, and of it no other columns.
+    """
+    rows = best(batch, keys, prefer)
+    if versions(spark, path):
+        ends = batch.agg(*[f(k).alias(f"{name}_{k}") for k in keys for name, f in (("min", F.min), ("max", F.max))]).first()
+        present = log(spark, path, batch.schema)
+        for k in keys:
+            present = present.where(F.col(k).between(F.lit(ends[f"min_{k}"]), F.lit(ends[f"max_{k}"])))
+        present = present.groupBy(*keys).agg(F.min(F.struct(*prefer)).alias("_present"))
+        better = F.col("_present").isNull() | (F.struct(*prefer) < F.col("_present"))
+        rows = rows.join(present, list(keys), "left").where(better).select(*batch.columns)
+    commit(rows, spark, path)
+
+
+def replace(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    """Make ``df`` the whole content of the folder ``path``; returns it as read back.
+
+    What was there moves to a hidden folder beside it. The new folder is complete before it takes the name. In the moment
+    between the two there is no table; a job that ends just there has its rerun publish it.
+    """
+    fs, place = _fs(spark, path)
+    hidden = [name for name in _names(spark, path.rpartition("/")[0]) if name.startswith(f".{place.getName()}-")]
+    number = 1 + max((int(name.rpartition("-")[2]) for name in hidden), default=0)
+    aside, coming = (place.getParent().suffix(f"/.{place.getName()}-{n:06d}") for n in (number, number + 1))
+    df.write.mode("errorifexists").parquet(coming.toString())
+    if fs.exists(place):
+        fs.rename(place, aside)
+    fs.rename(coming, place)
+    return spark.read.schema(df.schema).parquet(path)

@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spark_defer.operators import merge
 from spark_defer.operators.coalesce import HOUR_MS, hourly_parts
-from spark_defer.operators.merge import commit, versions
 from spark_defer.session import work_dir
 from spark_defer.sources.sinks import write_table
 
@@ -34,8 +34,7 @@ def hour_end(ms: Column) -> Column:
 
 def log(spark: SparkSession, path: str) -> DataFrame:
     """All entries that the table ever had."""
-    merges = [f"{path}/v={version:06d}" for version in versions(spark, path)]
-    return spark.read.schema(LOG).parquet(*merges) if merges else spark.createDataFrame([], LOG)
+    return merge.log(spark, path, LOG)
 
 
 def table_at(spark: SparkSession, path: str, at_ms: int) -> DataFrame:
@@ -92,4 +91,4 @@ def merge_hours(spark: SparkSession, path: str, rows: DataFrame, until_ms: int)
         entries = entries.where(F.col("from_ms") > start)
     entries = entries.join(moments.select("key", "arrival", "last"), ["key", "arrival"]).select(
         F.col("key").alias("fingerprint"), "from_ms", "last.value", "last.ts_ms", "release_ms", "members", "hides_ms")
-    commit(entries, spark, path)
+    merge.commit(entries, spark, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,20 +38,26 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def output_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of a job's lasting output, one for each input."""
+    place = data_dir.rstrip("/")
+    digest = hashlib.sha256(place.encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/{job}/{place.rpartition('/')[2]}-{digest}"
+
+
 def batch_reemit_backfill(spark: SparkSession, data_dir: str, delay_ms: int = t.DEFAULT_DELAY_MS) -> DataFrame:
     """Both emissions of every landed record under a fixed delay; rejects quarantined.
 
-    Both tables lie in the folder ``backfill`` below the checkpoint folder. A rerun writes their next versions, which
-    take the place of the last ones for all readers (:func:`spark_defer.operators.merge.read_latest`).
+    The tables ``emissions`` and ``quarantine`` lie in a folder of their own for each input (:func:`output_folder`). A rerun
+    over the same input takes their place for all readers and leaves those of other inputs alone.
     """
     checked = checked_records(spark, data_dir)
     decoded = f"{work_dir(spark, 'backfill-decoded')}/checked"
     write_table(checked, decoded)
     c = spark.read.schema(checked.schema).parquet(decoded)
-    out = f"{checkpoint_root(spark)}/backfill"
-    merge.commit(c.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), spark, f"{out}/quarantine")
-    version = merge.commit(emit.emit_twice(c.where(F.col("valid")), delay_ms), spark, f"{out}/emissions")
-    return merge.read_version(spark, f"{out}/emissions", version)
+    out = output_folder(spark, "backfill", data_dir)
+    merge.replace(c.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), spark, f"{out}/quarantine")
+    return merge.replace(emit.emit_twice(c.where(F.col("valid")), delay_ms), spark, f"{out}/emissions")
 
 
 def reemit_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +103,9 @@ def emission_table_merge(spark: SparkSession, data_dir: str, delay_ms: int = t.D
     for _ in range(passes):
         for d in days:
             batch = spark.read.parquet(f"{out}/_by_day/_day={d}")
-            merge.merge_into(spark, path, batch, EMISSION_TABLE_KEYS, prefer=["_arrival", "value", "key", "ts_ms"])
-    final = merge.read_latest(spark, path)
-    return final.select("partition", "offset", "emission", "key", "value", "ts_ms")
+            merge.merge_into(spark, path, batch, EMISSION_TABLE_KEYS, ["_arrival"])
+    schema = staged.drop("_day").schema
+    return merge.merged(spark, path, schema, EMISSION_TABLE_KEYS, ["_arrival"]).select("partition", "offset", "emission", "key", "value", "ts_ms")
 
 
 def release_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:

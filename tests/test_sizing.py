@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from spark_defer.operators import merge
 from spark_defer.operators.running import running
 from spark_defer.plans import jobs, pending, sizing
 from spark_defer.plans.tables import valid_records
@@ -95,5 +94,5 @@ def test_backlog_and_snapshot(spark, sf0001, valid):
 def test_backfill_replaces_its_output(spark, sf0001, valid):
     assert jobs.batch_reemit_backfill(spark, sf0001).count() == 2 * len(valid)
     jobs.batch_reemit_backfill(spark, sf0001)
-    table = f"{jobs.checkpoint_root(spark)}/backfill/emissions"
-    assert merge.read_latest(spark, table).count() == 2 * len(valid)
+    table = f"{jobs.output_folder(spark, 'backfill', sf0001)}/emissions"
+    assert spark.read.parquet(table).count() == 2 * len(valid)
