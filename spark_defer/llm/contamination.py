@@ -37,34 +37,53 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 class Windows:
-    """The windows of benchmark items by length and hash, and the anchors that every occurrence must cover."""
+    """The windows of benchmark items by length, and the anchors that every occurrence must cover.
+
+    All words stand once in one array of bytes. A window is an entry in flat arrays: its hash, its item and its first word.
+    That takes some ten bytes for each character of the benchmark.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
-        hashes, self.lengths = word_hashes(), {}
-        found: dict[int, dict] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-        for name, text in items:
+        hashes, texts, sizes, at = word_hashes(), [], [], 0
+        self.names = [name for name, _ in items]
+        found: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = defaultdict(list)
+        runs: dict[int, list[np.ndarray]] = defaultdict(list)
+        for item, (_, text) in enumerate(items):
             words = alnum_words(text)
+            if not words:
+                continue
+            own = hash_words(words, hashes)
             length = min(WINDOW, len(words))
-            for start, key in enumerate(run_hashes(hash_words(words, hashes), length).tolist() if words else ()):
-                found[length][key][tuple(words[start : start + length])].add(name)
+            keys = run_hashes(own, length)
+            found[length].append((keys, np.full(len(keys), item, np.int32), at + np.arange(len(keys))))
+            runs[length].append(run_hashes(own, min(ANCHOR, length)))
+            texts.append(b" ".join(words) + b" ")
+            sizes.append(np.array([len(word) + 1 for word in words]))
+            at += len(words)
+        self.text = b"".join(texts)
+        self.starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1, np.int64)
+        self.lengths = {}
         for length, windows in found.items():
-            anchor = min(ANCHOR, length)
-            runs = [run_hashes(hash_words(list(words), hashes), anchor) for x in windows.values() for words in x]
-            keys = np.array(sorted(windows), np.uint64)
-            self.lengths[length] = anchor, np.unique(np.concatenate(runs)), keys, {k: dict(v) for k, v in windows.items()}
+            keys, items_of, places = map(np.concatenate, zip(*windows))
+            order = np.argsort(keys, kind="stable")
+            self.lengths[length] = np.unique(np.concatenate(runs[length])), keys[order], items_of[order], places[order]
 
     def find(self, words: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray, set]:
         """Positions of hit words, ascending, and the items whose windows occur."""
         hit, names = np.zeros(len(words), bool), set()
-        for length, (anchor, anchors, keys, windows) in self.lengths.items():
+        for length, (anchors, keys, items, places) in self.lengths.items():
+            anchor = min(ANCHOR, length)
             if length > len(words) or not held(run_hashes(hashes, anchor)[:: length - anchor + 1], anchors).any():
                 continue
             runs = run_hashes(hashes, length)
             for start in np.flatnonzero(held(runs, keys)).tolist():
-                owners = windows[int(runs[start])].get(tuple(words[start : start + length]))
-                if owners:
-                    hit[start : start + length] = True
-                    names |= owners
+                text = b" ".join(words[start : start + length]) + b" "
+                first, end = np.searchsorted(keys, runs[start]), np.searchsorted(keys, runs[start], "right")
+                for i in range(first, end):
+                    place = self.starts[places[i]]
+                    if self.text[place : place + len(text)] == text:
+                        hit[start : start + length] = True
+                        names.add(self.names[items[i]])
         return np.flatnonzero(hit), names
 
 

@@ -40,8 +40,6 @@ SLOTS = 127  # a prime, so that every stride visits all slots
 BANDS = {85: (25, 5), 80: (31, 4)}
 #: Counters of the table that ranks shingles by rarity; its size does not grow with the data.
 RARITY = 1 << 20
-PARTS = 64
-COUNTERS = "part int, counts array<long>"
 
 
 def shingles(text: str | None, hashes) -> np.ndarray:
@@ -143,16 +141,13 @@ def components(links: DataFrame) -> DataFrame:
         state = total
 
 
-def _counters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(RARITY, np.int64)
-    for batch in batches:
-        for items in batch["items"]:
-            np.add.at(total, items & (RARITY - 1), 1)
-    yield pd.DataFrame({"part": range(PARTS), "counts": list(total.reshape(PARTS, -1))})
-
-
-def _summed(parts: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"part": parts["part"].iloc[:1], "counts": [np.sum(list(parts["counts"]), axis=0)]})
+def _rarity(sets: DataFrame) -> np.ndarray:
+    """How many shingles fall in each counter. Spark adds them up before they are shuffled; the driver gets the table."""
+    counter = F.col("item").bitwiseAND(RARITY - 1).cast("int").alias("counter")
+    sums = sets.select(F.explode("items").alias("item")).groupBy(counter).count().toArrow()
+    counts = np.zeros(RARITY, np.int64)
+    counts[sums["counter"].to_numpy()] = sums["count"].to_numpy()
+    return counts
 
 
 def _prefixes(rarity, percent: int):
@@ -176,11 +171,7 @@ def _prefixes(rarity, percent: int):
 def _other_pairs(open_sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that may still be linked, by the rarest shingles of each set."""
     spark = open_sets.sparkSession
-    parts = open_sets.mapInPandas(_counters, COUNTERS).groupBy("part").applyInPandas(_summed, COUNTERS)
-    counts = np.zeros((PARTS, RARITY // PARTS), np.int64)
-    for part in parts.toLocalIterator():
-        counts[part["part"]] = part["counts"]
-    counts = counts.ravel()
+    counts = _rarity(open_sets)
     schema = "item long, id long, component long, n int, at int"
     rows = saved(open_sets.mapInPandas(_prefixes(spark.sparkContext.broadcast(counts), percent), schema), "prefixes")
     # every pair of two components has a member outside the item's most frequent one
