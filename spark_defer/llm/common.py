@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spark_defer.session import work_dir
 
 #: A task keeps the values of at most this many distinct words; then it starts anew.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
