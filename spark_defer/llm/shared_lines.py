@@ -243,7 +243,8 @@ def without_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
 
     ``docs`` must be in the index. A column of ``docs`` that is named ``lines`` gives way to the new one.
     """
-    without = F.pandas_udf(_without, "text string, n_lines long, n_dropped long")
+    # marked so that a filter on the result doesn't make Spark compute it twice
+    without = F.pandas_udf(_without, "text string, n_lines long, n_dropped long").asNondeterministic()
     keys = _repeated(docs, index).select(F.col("doc_id").alias("__doc"), F.col("keys").alias("__keys"))
     joined = docs.join(keys, docs["doc_id"].cast("long") == keys["__doc"], "left")
     return joined.withColumn("lines", without(F.col("text").cast("string"), "__keys")).drop("__doc", "__keys")
