@@ -15,10 +15,12 @@ HOUR_MS = 3_600_000
 
 
 def running(rows: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], sums: Sequence[str] = (),
-            latest: Sequence[str] = (), slice_ms: int = HOUR_MS) -> DataFrame:
+            latest: Sequence[str] = (), slice_ms: int = HOUR_MS, own: bool = True) -> DataFrame:
     """Add ``running_<name>`` for each named column, taken over all rows of the key up to and including the row.
 
-    ``sums`` are added up. ``latest`` gives the greatest value so far and suits values that begin with their time.
+    With ``own=False`` the row itself is left out, and a value without any row before it is null (a sum is 0).
+
+    ``sums`` are added up. ``latest`` gives the greatest value so far.
     ``order`` sorts the rows of a key and begins with ``time``. Keys and times are never null. ``rows`` is read twice, so
     it should be a written table.
     """
@@ -28,9 +30,9 @@ def running(rows: DataFrame, keys: Sequence[str], time: str, order: Sequence[str
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*place, *[F.sum(f"_{c}").over(earlier).alias(f"_{c}") for c in sums],
                             *[F.max(f"_{c}").over(earlier).alias(f"_{c}") for c in latest])
-    within = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
     return sliced.join(carried, place).select(
         *rows.columns,
         *[(F.coalesce(f"_{c}", F.lit(0)) + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"running_{c}") for c in sums],
-        *[F.coalesce(F.max(c).over(within), F.col(f"_{c}")).alias(f"running_{c}") for c in latest],
+        *[F.greatest(F.max(c).over(within), F.col(f"_{c}")).alias(f"running_{c}") for c in latest],
     )

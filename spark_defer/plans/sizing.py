@@ -1,4 +1,4 @@
-"""Audits of the delayed emissions: lag, store size under several delays, missed timers and lost keys."""
+"""Audits of the delayed emissions: lag, store size under several delays, missed timers, lost keys and outdated data."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from spark_defer.functions import timing as t
 from spark_defer.functions.payload import with_payload
 from spark_defer.operators import emit
 from spark_defer.operators.running import running
+from spark_defer.operators.stale import stale_emissions
+from spark_defer.plans.jobs import once_per_offset
 from spark_defer.plans.tables import records, valid_records
 from spark_defer.session import work_dir
 from spark_defer.sources.sinks import write_table
@@ -110,3 +112,10 @@ def delayed_key_restore(spark: SparkSession, data_dir: str, delay_ms: int = t.DE
     return repeated.select(
         "fingerprint", (F.col("at_ms") + delay_ms).alias("delayed_ts_ms"), F.col("running_origin.key").alias("origin_key"),
         F.col("running_origin.ts_ms").alias("origin_ts_ms"), F.col("running_origin.n_keys").cast("bigint").alias("n_keys"))
+
+
+def stale_reemissions(spark: SparkSession, data_dir: str, delay_ms: int = t.DEFAULT_DELAY_MS) -> DataFrame:
+    """Delayed emissions that put an outdated payload of their key back, and when a newer one takes its place again."""
+    valid = with_payload(once_per_offset(spark, data_dir).where(F.col("key").isNotNull()), texts=("marked",)).where("valid")
+    return stale_emissions(valid.select("partition", "offset", "key", "arrival_ms", t.release_ms(delay_ms=delay_ms).alias("release_ms"),
+                                        F.sha2("marked", 256).alias("content")))
