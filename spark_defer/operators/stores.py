@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spark_defer.sources.sinks import write_table
+
 FINGERPRINT_PATTERN = r"\A[0-9a-f]{64}\z"
 
 NO_PAYLOAD = "no_payload"
@@ -76,3 +78,28 @@ def stored_pending(schedule: DataFrame, payloads: DataFrame) -> DataFrame:
         F.col("record_key").alias("fingerprint"), "partition", F.col("payload").alias("value"),
         F.col("record_ms").alias("ts_ms"), "interval_ms", "scheduled_ms",
     )
+
+
+def store_entries(held: DataFrame) -> DataFrame:
+    """Held records as the stores keep them: one entry for each partition and fingerprint, the last write of each.
+
+    ``held`` has the columns of a pending table and ``arrival_us``. The last write is the record with the greatest arrival,
+    then the greatest offset. ``held`` in the result counts the records that share the entry.
+    """
+    last = F.max(F.struct("arrival_us", "offset", "scheduled_ms", "ts_ms", "delay_ms", "value")).alias("_last")
+    return held.groupBy("partition", F.col("fingerprint").alias("record_key")).agg(last, F.count(F.lit(1)).alias("held")).select(
+        "partition", "record_key", F.col("_last.delay_ms").alias("interval_ms"), "_last.scheduled_ms",
+        F.col("_last.ts_ms").alias("record_ms"), F.col("_last.value").alias("payload"), "held")
+
+
+def write_dumps(held: DataFrame, path: str) -> DataFrame:
+    """Write the schedule dump and the payload dump that the service restores from, below ``path``; returns all entries.
+
+    The folders are ``schedule_rows`` and ``stored_payloads``.
+    """
+    entries = store_entries(held)
+    write_table(entries, f"{path}/entries")
+    entries = held.sparkSession.read.schema(entries.schema).parquet(f"{path}/entries")
+    write_table(entries.select("record_key", "partition", "interval_ms", "scheduled_ms", "record_ms"), f"{path}/schedule_rows")
+    write_table(entries.select("record_key", "partition", "payload"), f"{path}/stored_payloads")
+    return entries

@@ -42,7 +42,7 @@ def live_emissions(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, shards:
     at_once = valid.select("partition", "offset", F.inline(F.when(overdue, F.array(first, delayed)).otherwise(F.array(first))))
     waiting = valid.where(~overdue).select(
         F.lit("topic").alias("source"), "partition", "offset", F.col("fingerprint").alias("key"),
-        F.col("marked").alias("value"), F.col("due_ms").alias("release_ms"))
+        F.col("marked").alias("value"), F.col("ts_ms").alias("record_ms"), F.col("due_ms").alias("release_ms"))
     later = held(waiting, SLOT_MS, shards, live=True).select(
         "partition", "offset", F.lit(emit.DELAYED).alias("emission"), "key", "value", F.col("fired_ms").alias("ts_ms"),
         none.cast(HEADERS_TYPE).alias("headers"), F.col("release_ms").alias("due_ms"))
