@@ -276,7 +276,7 @@ def redacted(found: DataFrame) -> DataFrame:
 
 
 def corpus_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document: counts of strict spans by kind, their digest, and all spans."""
+    """Personal data in every document: counts of strict spans by kind, their digest, all spans and their number."""
     found = with_personal_data(documents(spark, data_dir).select("doc_id", "text"), Finder())
 
     def listed(name: str):
@@ -286,4 +286,5 @@ def corpus_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("personal.strict", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     counts = [number(kind) for kind in KINDS[:4]]
-    return found.select("doc_id", *counts, F.sha2(listed("personal.strict"), 256).alias("base_sha256"), listed("personal.spans").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed("personal.strict"), 256).alias("base_sha256"), listed("personal.spans").alias("spans"),
+                        F.size("personal.spans").cast("long").alias("n_spans"))

@@ -1,7 +1,7 @@
 """Quality of documents by supervised subword embeddings.
 
-Each word, and each run of 3 and 4 bytes of it with its ends marked, has a learned vector in a hashed table. A document is
-the average of the vectors of all its words; a softmax over that average gives the probability of good quality. Vectors
+Each word, each run of 3 and 4 bytes of it with its ends marked, and each pair of neighbouring words has a learned vector in
+a hashed table. All pairs of equal neighbours also share one. A document is the average of all its vectors; a softmax over that average gives the probability of good quality. Vectors
 and softmax are trained together by stochastic gradient descent on at most ``TRAIN_DOCUMENTS`` labelled documents.
 
 A null or empty text has no vectors and gets what the bias alone gives. Without both labels to learn from, every score is
@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_defer.llm.common import WordScores, bucket_of, by_length, documents, encoded, labelled_sample, mix
+from spark_defer.llm.common import PerWord, WordScores, bucket_of, by_length, documents, encoded, hash_words, labelled_sample, mix
+from spark_defer.llm.common import run_hashes, word_hashes
 
 TRAIN_DOCUMENTS = 3000
 BUCKETS, DIMENSIONS, EPOCHS, RATE = 1 << 16, 8, 6, 0.5
@@ -41,6 +42,11 @@ def subwords(data: np.ndarray) -> np.ndarray:
     return np.concatenate(found, axis=1).astype(np.int64)
 
 
+def word_pairs(words: list[bytes], hashes: PerWord) -> np.ndarray:
+    """Table rows of all pairs of neighbouring words."""
+    return (run_hashes(hash_words(words, hashes), 2) % np.uint64(BUCKETS)).astype(np.int64)
+
+
 class SubwordClassifier:
     def __init__(self, seed: int = 5):
         random = np.random.default_rng(seed)
@@ -57,9 +63,9 @@ class SubwordClassifier:
         features: dict[bytes, np.ndarray] = {}
         for places, data in by_length(words):
             features.update((words[i], row) for i, row in zip(places, subwords(data)))
-        bags = []
+        bags, hashes = [], word_hashes()
         for text in texts:
-            rows = np.concatenate([features[word] for word in text]) if text else np.zeros(0, np.int64)
+            rows = np.concatenate([*[features[word] for word in text], word_pairs(text, hashes)])
             ids, counts = np.unique(rows, return_counts=True)
             bags.append((ids, (counts / max(len(rows), 1)).astype(np.float32)))
         random = np.random.default_rng(seed)
@@ -82,9 +88,14 @@ class SubwordClassifier:
             rows[places, -1] = ids.shape[1]
         return rows
 
+    def pair_vectors(self, words: list[bytes], hashes: PerWord) -> np.ndarray:
+        """The sum of the vectors of all word pairs of a text, and how many they are."""
+        ids = word_pairs(words, hashes)
+        return np.append(self.vectors[ids].sum(axis=0), len(ids))
+
 
 def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, and a mark for each pair of equal neighbours: the one word pair that is learned."""
+    """Words between ASCII white space, and a mark for each pair of equal neighbours."""
     words = encoded(text).split()
     return words + [PAIR] * sum(map(eq, words, words[1:]))
 
@@ -103,6 +114,7 @@ def with_quality(docs: DataFrame, classifier: SubwordClassifier | None) -> DataF
     """All columns of ``docs`` and ``quality_score``; a column of that name gives way."""
     model = docs.sparkSession.sparkContext.broadcast(classifier)
     kept: list[WordScores] = []
+    hashes = word_hashes()
 
     def score(texts: pd.Series) -> pd.Series:
         if model.value is None:
@@ -111,7 +123,8 @@ def with_quality(docs: DataFrame, classifier: SubwordClassifier | None) -> DataF
             kept.append(WordScores(model.value.word_vectors))
         found = [np.zeros(0)]
         for start in range(0, len(texts), 1000):
-            sums = kept[0].totals([words_of(text) for text in texts.iloc[start : start + 1000]])
+            words = [words_of(text) for text in texts.iloc[start : start + 1000]]
+            sums = kept[0].totals(words) + [model.value.pair_vectors(own, hashes) for own in words]
             found.append(model.value.chances(sums[:, :-1] / np.maximum(sums[:, -1:], 1))[:, 1])
         return pd.Series(np.concatenate(found))
 
