@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+#: Offsets that are equal but for so many low bits share one state row.
+BLOCK_BITS = 12
+
 CYCLE_STATE = (
     "cycle_no LONG, members LONG, first_arrival_ms LONG, release_ms LONG, "
     "partition INT, offset LONG, value STRING"
@@ -69,20 +73,22 @@ class CycleProcessor(StatefulProcessor):
 
 
 def first_delivery_fn(columns):
-    """Group function for ``applyInPandasWithState``: pass an offset's first delivery only."""
+    """Group function for ``applyInPandasWithState``: pass the first delivery of each offset of a block only."""
     columns = list(columns)
 
     def run(key, batches, state):
+        delivered = np.zeros(2**BLOCK_BITS, np.uint8)
         if state.exists:
-            return
+            delivered = np.unpackbits(np.frombuffer(bytes(state.get[0]), np.uint8))
         best = None
-        for pdf in batches:
-            top = pdf.sort_values(["arrival_ms"], kind="stable").head(1)
-            if best is None or int(top["arrival_ms"].iloc[0]) < int(best["arrival_ms"].iloc[0]):
-                best = top
+        for rows in batches:
+            rows = rows[delivered[rows["_bit"]] == 0]
+            best = rows if best is None else pd.concat([best, rows], ignore_index=True)
+            best = best.sort_values("_arrival_us", kind="stable").drop_duplicates("_bit")
         if best is None or best.empty:
             return
-        state.update((int(best["arrival_ms"].iloc[0]),))
+        delivered[best["_bit"]] = 1
+        state.update((np.packbits(delivered).tobytes(),))
         yield best[columns]
 
     return run
