@@ -9,64 +9,61 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 #: Offsets that are equal but for so many low bits share one state row.
 BLOCK_BITS = 12
 
-CYCLE_STATE = (
-    "cycle_no LONG, members LONG, first_arrival_ms LONG, release_ms LONG, "
-    "partition INT, offset LONG, value STRING"
-)
 CYCLE_OUTPUT = (
     "fingerprint STRING, cycle_no LONG, members LONG, first_arrival_ms LONG, release_ms LONG, "
     "partition INT, offset LONG, value STRING"
 )
+CYCLE_FIELDS = [field.split()[0] for field in CYCLE_OUTPUT.split(", ")]
+RELEASE = CYCLE_FIELDS.index("release_ms")
 
 
 class CycleProcessor(StatefulProcessor):
-    """One open delay cycle per fingerprint, closed by a later arrival or by its event-time timer.
+    """The open delay cycles of one shard of fingerprints, closed by a later arrival or by an event-time timer.
 
-    Input rows per fingerprint carry arrival_ms, release_ms, partition, offset
-    and the marked value. State holds at most the open cycle and is cleared
-    when the cycle is emitted.
+    Input rows carry fingerprint, arrival_ms, release_ms, partition, offset and
+    the marked value. State holds one entry for each fingerprint with an open
+    cycle, and none after the cycle's release. A shard is read and written once
+    for each micro-batch, however many fingerprints it has.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("cycle", CYCLE_STATE)
-
-    def _emit(self, key, cyc) -> dict:
-        return {"fingerprint": key, "cycle_no": cyc[0], "members": cyc[1], "first_arrival_ms": cyc[2],
-                "release_ms": cyc[3], "partition": cyc[4], "offset": cyc[5], "value": cyc[6]}
+        self.open = handle.getListState("open", CYCLE_OUTPUT)
+
+    def _settle(self, cycles, clock: int):
+        """Emit the cycles that are released at ``clock`` and keep the others until the next release."""
+        held = [c for c in cycles if c[RELEASE] > clock]
+        if held:
+            self.open.put([tuple(c) for c in held])
+            self.handle.registerTimer(min(c[RELEASE] for c in held))
+        else:
+            self.open.clear()
+        return [c for c in cycles if c[RELEASE] <= clock]
 
     def handleInputRows(self, key, rows, timerValues):
-        fp = key[0]
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["arrival_ms", "partition", "offset"], kind="stable")
-        cyc = list(self.state.get()) if self.state.exists() else None
+        texts: dict = {}  # equal payloads share one text
+        parts = [part.assign(value=[texts.setdefault(v, v) for v in part["value"]]) for part in rows]
+        arrived = pd.concat(parts, ignore_index=True).sort_values(["arrival_ms", "partition", "offset"], kind="stable")
+        columns = [arrived[c].astype("int64").tolist() for c in ("arrival_ms", "release_ms", "partition", "offset")]
+        cycles = {c[0]: list(c) for c in self.open.get()}
         out = []
-        for a, r, p, o, v in zip(pdf["arrival_ms"], pdf["release_ms"], pdf["partition"], pdf["offset"], pdf["value"]):
-            a, r = int(a), int(r)
-            if cyc is not None and a < cyc[3]:
-                if r < cyc[3]:
-                    self.handle.deleteTimer(cyc[3])
-                    self.handle.registerTimer(r)
-                    cyc[3] = r
-                cyc[1] += 1
-                cyc[4], cyc[5], cyc[6] = int(p), int(o), v
+        for fp, value, a, r, p, o in zip(arrived["fingerprint"], arrived["value"], *columns):
+            cyc = cycles.get(fp)
+            if cyc is not None and a < cyc[RELEASE]:
+                cyc[2:] = cyc[2] + 1, cyc[3], min(r, cyc[RELEASE]), p, o, value
             else:
-                no = 1
                 if cyc is not None:
-                    out.append(self._emit(fp, cyc))
-                    self.handle.deleteTimer(cyc[3])
-                    no = cyc[0] + 1
-                cyc = [no, 1, a, r, int(p), int(o), v]
-                self.handle.registerTimer(r)
-        self.state.update(tuple(cyc))
+                    out.append(cyc)
+                cycles[fp] = [fp, cyc[1] + 1 if cyc else 1, 1, a, r, p, o, value]
+        # no later row arrives before the last one of this micro-batch, so none joins a cycle released by then
+        out += self._settle(cycles.values(), columns[0][-1])
         if out:
-            yield pd.DataFrame(out)
+            yield pd.DataFrame(out, columns=CYCLE_FIELDS)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        if self.state.exists():
-            cyc = list(self.state.get())
-            if cyc[3] <= expiredTimerInfo.getExpiryTimeInMs():
-                self.state.clear()
-                yield pd.DataFrame([self._emit(key[0], cyc)])
+        out = self._settle(list(self.open.get()), timerValues.getCurrentWatermarkInMs())
+        if out:
+            yield pd.DataFrame(out, columns=CYCLE_FIELDS)
 
     def close(self) -> None:
         pass
