@@ -13,10 +13,20 @@ Either way a version appears only when it is complete.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_defer.session import work_dir
+from spark_defer.sources.sinks import COMPRESSION, write_table
+
+#: So many keys at most are sent to every task.
+FEW_KEYS = 1_000_000
+#: Bits that tell which keys a batch may hold.
+BITS = 2**26
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -39,7 +49,7 @@ def versions(spark: SparkSession, path: str, unfinished: bool = False) -> list[i
 def commit(df: DataFrame, spark: SparkSession, path: str) -> int:
     """Write ``df`` as the next version of the table; returns its number."""
     nxt = max(versions(spark, path, unfinished=True), default=0) + 1
-    df.write.mode("errorifexists").parquet(f"{path}/v={nxt:06d}")
+    df.write.mode("errorifexists").parquet(f"{path}/v={nxt:06d}", compression=COMPRESSION)
     return nxt
 
 
@@ -49,33 +59,72 @@ def log(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
 
 
-def best(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
-    """One row per key, with the least ``prefer`` values."""
-    others = [c for c in rows.columns if c not in keys and c not in prefer]
-    least = F.min(F.struct(*prefer, *others)).alias("_best")
-    return rows.groupBy(*keys).agg(least).select(*keys, "_best.*").select(*rows.columns)
+def _matching(rows: DataFrame, found: DataFrame, keys: Sequence[str], how: str, few: bool) -> DataFrame:
+    """A semi or anti join by keys, in which nulls are equal. ``few`` keys go to every task, so that ``rows`` stay in place."""
+    found = found.select(*[F.col(k).alias(f"_found_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_found_{k}")) for k in keys])
+    return rows.join(F.broadcast(found) if few else found, same, how)
+
+
+def _possible(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose key may be in ``batch``: all that are, and few others.
+
+    Every key of the batch sets one of ``BITS`` bits. They are sent to the tasks in words of 64.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(BITS)).alias("_bit")
+    words = batch.select(bit).groupBy(F.expr("_bit div 64").alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(_bit % 64 as int)))").alias("_bits"))
+    near = rows.select("*", bit).join(F.broadcast(words), F.expr("_bit div 64 = _word"))
+    return near.where("getbit(_bits, cast(_bit % 64 as int)) = 1").select(*rows.columns)
+
+
+def _best(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str], present: DataFrame | None = None) -> DataFrame | None:
+    """One row per key, with the least ``prefer`` values, if these are less than in ``present``; None if no row is left.
+
+    The keys are compared without the other columns. Most keys have one row, which then stays in its place; only the rows of
+    repeated keys are brought together. ``rows`` is read several times, so it should be a written table.
+    """
+    spark = rows.sparkSession
+    found = rows.groupBy(*keys).agg(F.min(F.struct(*prefer)).alias("_least"), F.count(F.lit(1)).alias("_rows"))
+    better = F.lit(True)
+    if present is not None:
+        there = _possible(present, rows, keys).groupBy(*[F.col(k).alias(f"_there_{k}") for k in keys]).agg(
+            F.min(F.struct(*prefer)).alias("_present"))
+        found = found.join(there, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_there_{k}")) for k in keys]), "left")
+        better = F.col("_present").isNull() | (F.col("_least") < F.col("_present"))
+    others = found.select(*keys, "_rows", better.alias("_better")).where("_rows > 1 OR NOT _better")
+    place = f"{work_dir(spark, 'merge-keys')}/others"
+    write_table(others, place)
+    others = spark.read.schema(others.schema).parquet(place)
+    repeated = others.where("_better")
+    n, n_repeated, n_rows = others.agg(F.count(F.lit(1)), F.count_if("_better"), F.coalesce(F.sum("_rows"), F.lit(0))).first()
+    parts = []
+    if rows.count() > n_rows:
+        parts.append(_matching(rows, others, keys, "left_anti", n <= FEW_KEYS) if n else rows)
+    if n_repeated:
+        rest = [c for c in rows.columns if c not in keys and c not in prefer]
+        least = F.min(F.struct(*prefer, *rest)).alias("_best")
+        together = _matching(rows, repeated, keys, "left_semi", n_repeated <= FEW_KEYS).groupBy(*keys).agg(least)
+        parts.append(together.select(*keys, "_best.*").select(*rows.columns))
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def merged(spark: SparkSession, path: str, schema, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
     """The table as merges have left it: the best row of each key."""
-    return best(log(spark, path, schema), keys, prefer)
+    rows = log(spark, path, schema)
+    found = _best(rows, keys, prefer)
+    return rows if found is None else found
 
 
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> None:
     """Upsert ``batch`` by ``keys``: a row goes in if its key is new or its ``prefer`` values are less than those present.
 
-    Only the stretch of the table between the batch's least and greatest keys is read, and of it no other columns.
+    Of the table, only keys and ``prefer`` values are read, and few but those of the batch are moved between tasks.
     """
-    rows = best(batch, keys, prefer)
-    if versions(spark, path):
-        ends = batch.agg(*[f(k).alias(f"{name}_{k}") for k in keys for name, f in (("min", F.min), ("max", F.max))]).first()
-        present = log(spark, path, batch.schema)
-        for k in keys:
-            present = present.where(F.col(k).between(F.lit(ends[f"min_{k}"]), F.lit(ends[f"max_{k}"])))
-        present = present.groupBy(*keys).agg(F.min(F.struct(*prefer)).alias("_present"))
-        better = F.col("_present").isNull() | (F.struct(*prefer) < F.col("_present"))
-        rows = rows.join(present, list(keys), "left").where(better).select(*batch.columns)
-    commit(rows, spark, path)
+    present = log(spark, path, batch.schema).select(*keys, *prefer) if versions(spark, path) else None
+    rows = _best(batch, keys, prefer, present)
+    if rows is not None:
+        commit(rows, spark, path)
 
 
 def replace(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from spark_defer.functions.payload import with_payload
 from spark_defer.operators import emit, merge
 from spark_defer.operators.dedup import first_delivery
 from spark_defer.operators.runs import assign_run, release_across_restarts as follow_restarts, run_table
-from spark_defer.plans.tables import checked_records, records, table
+from spark_defer.plans.tables import checked_records, records, table, valid_records
 from spark_defer.session import checkpoint_root, work_dir
 from spark_defer.sources.records import read_topic_table, to_records
 from spark_defer.sources.sinks import (EMISSION_RECORD_SCHEMA, keyed_records, read_written,
@@ -90,22 +90,23 @@ def emission_table_merge(spark: SparkSession, data_dir: str, delay_ms: int = t.D
     least arrival wins, whatever the merge order, so reruns and redeliveries
     replace rows instead of adding them.
     """
-    topic = read_topic_table(spark, _topic_path(data_dir))
-    recs = to_records(topic, extra=[F.col("arrival").alias("_arrival")])
-    valid = with_payload(recs).where("valid")
-    rows = emit.emit_twice(valid, delay_ms, keep=("partition", "offset", "_arrival"), headers=False)
-    rows = rows.withColumn("_day", F.floor(F.col("_arrival").cast("long") / 86400).cast("bigint"))
+    valid = valid_records(spark, data_dir, extra=[F.col("arrival").alias("_arrival")])
+    valid = valid.select("partition", "offset", "key", "fingerprint", "marked", "ts_ms", "arrival_ms", "_arrival",
+                         F.floor(F.col("_arrival").cast("long") / 86400).cast("bigint").alias("_day"))
     out = work_dir(spark, "emission-table")
-    write_table(rows, f"{out}/_by_day", partitionBy="_day")
-    staged = spark.read.parquet(f"{out}/_by_day")
+    write_table(valid, f"{out}/_by_day", partitionBy="_day")
+    staged = spark.read.schema(valid.schema).parquet(f"{out}/_by_day")
     days = [r[0] for r in staged.select("_day").distinct().orderBy("_day").collect()]
+
+    def emissions(records: DataFrame) -> DataFrame:
+        return emit.emit_twice(records, delay_ms, keep=("partition", "offset", "_arrival"), headers=False)
+
     path = f"{out}/table"
     for _ in range(passes):
         for d in days:
-            batch = spark.read.parquet(f"{out}/_by_day/_day={d}")
-            merge.merge_into(spark, path, batch, EMISSION_TABLE_KEYS, ["_arrival"])
-    schema = staged.drop("_day").schema
-    return merge.merged(spark, path, schema, EMISSION_TABLE_KEYS, ["_arrival"]).select("partition", "offset", "emission", "key", "value", "ts_ms")
+            merge.merge_into(spark, path, emissions(staged.where(F.col("_day") == d)), EMISSION_TABLE_KEYS, ["_arrival"])
+    found = merge.merged(spark, path, emissions(staged).schema, EMISSION_TABLE_KEYS, ["_arrival"])
+    return found.select("partition", "offset", "emission", "key", "value", "ts_ms")
 
 
 def release_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from spark_defer.sources.records import HEADERS_TYPE
 
+#: Of parquet tables. Payloads take about half the space that they take with Spark's default.
+COMPRESSION = "zstd"
+
 EMISSION_RECORD_SCHEMA = T.StructType(
     [
         T.StructField("emission", T.StringType()),
@@ -43,6 +46,8 @@ def write_stream(stream: DataFrame, path: str, checkpoint: str, format: str = "j
 def write_table(df: DataFrame, path: str, format: str = "parquet", mode: str = "overwrite",
                 partitionBy=None, **options) -> None:
     """Write a batch table; the default mode replaces it, so a rerun never appends."""
+    if format == "parquet":
+        options = {"compression": COMPRESSION} | options
     w = df.write.mode(mode).format(format).options(**options)
     if partitionBy:
         w = w.partitionBy(partitionBy)

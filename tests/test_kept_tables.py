@@ -56,3 +56,12 @@ def test_a_merge_writes_only_what_is_new_or_better(spark, tmp_path):
         sizes.append(merge.log(spark, path, schema).count())
     assert sizes == [2, 4, 4, 4]
     assert sorted(map(tuple, merge.merged(spark, path, schema, ["k"], ["at"]).collect())) == [(1, 5, "a"), (2, 4, "d"), (3, 1, "f")]
+
+
+def test_rows_alone_in_their_key_are_not_moved(spark, tmp_path):
+    schema, path = "k int, at int, v string", f"{tmp_path}/t"
+    for batch in [[(1, 5, "a"), (None, 5, "b")], [(2, 4, "c"), (None, 5, "b")]]:
+        merge.merge_into(spark, path, spark.createDataFrame(batch, schema), ["k"], ["at"])
+    found = merge.merged(spark, path, schema, ["k"], ["at"])
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.v for r in found.collect()) == ["a", "b", "c"]
