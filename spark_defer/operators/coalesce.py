@@ -16,16 +16,16 @@ moments are folded in one pass. The others take three:
 
 Both ways give the part of each cycle that lies in each hour, and these parts are joined. A task holds one hour of one
 large fingerprint at most: 3.6 million moments, however many rows there are. Payloads take no part in the steps; each
-cycle fetches its own from the written moments.
+cycle fetches its own from the rows in the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -195,16 +195,17 @@ def hourly_parts(moments: DataFrame) -> DataFrame:
     result = T.StructType([name, *_longs("hour", "cycle_no", "members", "first_arrival", "last_arrival", "release")])
     hour = F.floor(F.col("arrival") / F.lit(HOUR_MS)).alias("hour")
     placed = moments.select("key", hour, "arrival", "release", "members", "opened")
-    large = placed.groupBy("key").count().where(F.col("count") > KEY_MOMENTS).select("key")
+    # counted by hash, which is shorter than most keys; a key that shares the hash of a large one may be folded either way
+    large = placed.groupBy(F.xxhash64("key").alias("hash")).count().where(F.col("count") > KEY_MOMENTS).select("hash")
     path = f"{work_dir(moments.sparkSession, 'large-keys')}/table"
     write_table(large, path)
     large = moments.sparkSession.read.schema(large.schema).parquet(path)
     any_large = not large.isEmpty()
-    small = placed.join(large, "key", "left_anti") if any_large else placed
+    small = placed.join(large, F.xxhash64("key") == F.col("hash"), "left_anti") if any_large else placed
     parts = small.repartition("key").sortWithinPartitions("key", "arrival").mapInPandas(_folded, result)
     if not any_large:
         return parts
-    placed = placed.join(large, "key", "left_semi").select(*placed.columns)
+    placed = placed.join(large, F.xxhash64("key") == F.col("hash"), "left_semi")
     steps = placed.repartition("key", "hour").sortWithinPartitions("key", "hour", "arrival").mapInPandas(
         _steps, T.StructType([name, *_longs("hour", "upto", "release", "opened")]))
     before = steps.repartition("key").sortWithinPartitions("key", "hour", "upto").mapInPandas(
@@ -213,6 +214,15 @@ def hourly_parts(moments: DataFrame) -> DataFrame:
                              .sortWithinPartitions("key", "hour", "arrival").mapInPandas(_parts, result))
 
 
+def with_member(found: DataFrame, members: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
+    """Each row of ``found`` with the greatest or least member of its key and moment.
+
+    ``members`` holds key, moment and member, the first two named as in ``found``. They are moved between tasks once.
+    """
+    key, moment, member = members.columns
+    return found.join(members, [key, moment]).groupBy(*found.columns).agg(pick(member).alias(member))
+
+
 def cycles(rows: DataFrame, key: str = "fingerprint", arrival: str = "arrival_ms",
            release: str = "release_ms", order: Sequence[str] = ("partition", "offset"),
            carry: Sequence[str] = ("partition", "offset", "value"),
@@ -223,12 +233,12 @@ def cycles(rows: DataFrame, key: str = "fingerprint", arrival: str = "arrival_ms
     the ``first_carry`` columns of its first member (prefixed ``first_``). ``order`` ranks rows that arrive in the same
     millisecond.
 
-    Every release is later than its row's arrival. Rows without a key, an arrival or a release belong to no cycle.
+    Every release is later than its row's arrival. Rows without a key, an arrival or a release belong to no cycle. ``rows``
+    is read again for columns that are carried, so it should be a written table.
     """
-    last, first = F.struct(*dict.fromkeys([*order, *carry])), F.struct(*dict.fromkeys([*order, *first_carry]))
-    moments = rows.dropna(subset=[key, arrival, release]).groupBy(F.col(key).alias("key"), F.col(arrival).alias("arrival")).agg(
-        F.min(release).alias("release"), F.count(F.lit(1)).alias("members"), F.lit(1).cast("long").alias("opened"),
-        F.max(last).alias("last"), F.min(first).alias("first"))
+    rows = rows.dropna(subset=[key, arrival, release])
+    moments = rows.groupBy(F.col(key).alias("key"), F.col(arrival).alias("arrival")).agg(
+        F.min(release).alias("release"), F.count(F.lit(1)).alias("members"), F.lit(1).cast("long").alias("opened"))
     spark, path = rows.sparkSession, f"{work_dir(rows.sparkSession, 'moments')}/table"
     write_table(moments, path)
     moments = spark.read.schema(moments.schema).parquet(path)
@@ -237,9 +247,11 @@ def cycles(rows: DataFrame, key: str = "fingerprint", arrival: str = "arrival_ms
         F.sum("members").alias("members"), F.min("first_arrival").alias("first_arrival"),
         F.max("last_arrival").alias("last_arrival"), F.min("release").alias("release"))
     if carry:
-        found = found.join(moments.select("key", F.col("arrival").alias("last_arrival"), "last"), ["key", "last_arrival"])
+        found = with_member(found, rows.select(F.col(key).alias("key"), F.col(arrival).alias("last_arrival"),
+                                               F.struct(*dict.fromkeys([*order, *carry])).alias("last")), F.max)
     if first_carry:
-        found = found.join(moments.select("key", F.col("arrival").alias("first_arrival"), "first"), ["key", "first_arrival"])
+        found = with_member(found, rows.select(F.col(key).alias("key"), F.col(arrival).alias("first_arrival"),
+                                               F.struct(*dict.fromkeys([*order, *first_carry])).alias("first")), F.min)
     return found.select(
         F.col("key").alias(key), "cycle_no", "members", F.col("first_arrival").alias("first_arrival_ms"),
         F.col("release").alias("release_ms"), *[F.col("last").getField(c).alias(c) for c in carry],

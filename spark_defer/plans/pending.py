@@ -88,18 +88,22 @@ def _cycle_input(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame
                     F.col("marked").alias("value"), t.release_ms(delay_ms=delay_ms).alias("release_ms"))
 
 
+def _written(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows written and read back, so that their payloads are decoded once however often they are read."""
+    path = f"{work_dir(spark, 'decoded')}/rows"
+    write_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def pending_coalesce(spark: SparkSession, data_dir: str, delay_ms: int = HOUR_MS) -> DataFrame:
     """One pending entry per fingerprint cycle: last write wins, the earliest release empties it."""
-    c = coalesce.cycles(_cycle_input(spark, data_dir, delay_ms))
+    c = coalesce.cycles(_written(spark, _cycle_input(spark, data_dir, delay_ms).drop("key", "ts_ms", "headers")))
     return c.select("fingerprint", "cycle_no", "members", "first_arrival_ms", "release_ms", "partition", "offset", "value")
 
 
 def emit_twice_coalesce(spark: SparkSession, data_dir: str, delay_ms: int = t.DEFAULT_DELAY_MS) -> DataFrame:
     """Every record emitted at once; each duplicate cycle emitted once more at its release."""
-    rows = _cycle_input(spark, data_dir, delay_ms)
-    decoded = f"{work_dir(spark, 'emit-coalesced')}/decoded"
-    write_table(rows, decoded)  # both branches below read the payloads decoded here
-    rows = spark.read.schema(rows.schema).parquet(decoded)
+    rows = _written(spark, _cycle_input(spark, data_dir, delay_ms))
     first = rows.select("partition", "offset", F.lit(emit.FIRST).alias("emission"), "key", "value", "ts_ms", "headers")
     c = coalesce.cycles(rows)
     delayed = c.select("partition", "offset", F.lit(emit.DELAYED).alias("emission"), F.col("fingerprint").alias("key"),

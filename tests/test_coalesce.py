@@ -110,3 +110,12 @@ def test_heavy_hitters_bounds(spark):
     assert "hot" in got and "warm" in got
     assert abs(got["hot"] - 3000) <= 0.005 * n and abs(got["warm"] - 150) <= 0.005 * n
     assert all(k in ("hot", "warm") for k in got)
+
+
+def test_payloads_stay_out_of_the_written_moments(spark, monkeypatch):
+    written, write = [], coalesce.write_table
+    monkeypatch.setattr(coalesce, "write_table", lambda df, path: (written.append(df.schema.simpleString()), write(df, path)))
+    rows = [("a", 0, 1, 5, 100, "v1"), ("a", 0, 2, 5, 90, "v2"), ("a", 0, 3, 95, 200, "v3")]
+    frame = spark.createDataFrame(rows, "fingerprint string, partition int, offset long, arrival_ms long, release_ms long, value string")
+    assert sorted((r.cycle_no, r.members, r.value) for r in coalesce.cycles(frame).collect()) == [(1, 2, "v2"), (2, 1, "v3")]
+    assert written and not any("value" in schema for schema in written)
