@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_defer.operators import merge
-from spark_defer.operators.coalesce import HOUR_MS, hourly_parts
+from spark_defer.operators.coalesce import HOUR_MS, hourly_parts, with_member
 from spark_defer.session import work_dir
 from spark_defer.sources.sinks import write_table
 
@@ -46,7 +46,8 @@ def table_at(spark: SparkSession, path: str, at_ms: int) -> DataFrame:
 
 def history(spark: SparkSession, path: str, last_ms: int) -> DataFrame:
     """Every entry with ``until_ms``, the end of the first hour after which it was gone; null if after no hour up to ``last_ms``."""
-    following = F.lead("from_ms").over(Window.partitionBy("fingerprint").orderBy("from_ms"))
+    # an hour may release one entry and leave another open, which holds on
+    following = F.lead("from_ms").over(Window.partitionBy("fingerprint").orderBy("from_ms", "release_ms"))
     until = F.least(following, hour_end(F.col("release_ms")))
     return log(spark, path).withColumn("until_ms", F.when(until <= last_ms, until)).where("release_ms > from_ms")
 
@@ -54,8 +55,8 @@ def history(spark: SparkSession, path: str, last_ms: int) -> DataFrame:
 def merge_hours(spark: SparkSession, path: str, rows: DataFrame, until_ms: int) -> None:
     """Merge the hours that ``rows`` add up to ``until_ms`` (the end of an hour) into the table.
 
-    ``rows`` holds fingerprint, partition, offset, arrival_ms, ts_ms, release_ms and value. Hours up to the table's last
-    change are merged already, and rows of theirs are passed over.
+    ``rows`` holds fingerprint, partition, offset, arrival_ms, ts_ms, release_ms and value. It is read twice,
+    so it should be a written table. Hours up to the table's last change are merged already, and rows of theirs are passed over.
     """
     start = log(spark, path).agg(F.max("from_ms")).first()[0]
     rows = rows.where(F.col("arrival_ms") < until_ms)
@@ -63,8 +64,8 @@ def merge_hours(spark: SparkSession, path: str, rows: DataFrame, until_ms: int)
     if start is not None:
         rows = rows.where(F.col("arrival_ms") >= start)
     moments = rows.groupBy(F.col("fingerprint").alias("key"), F.col("arrival_ms").alias("arrival")).agg(
-        F.min("release_ms").alias("release"), F.count(F.lit(1)).alias("members"), F.lit(1).cast("long").alias("opened"),
-        F.max(member).alias("last"))
+        F.min("release_ms").alias("release"), F.count(F.lit(1)).alias("members"), F.lit(1).cast("long").alias("opened"))
+    members = rows.select(F.col("fingerprint").alias("key"), F.col("arrival_ms").alias("arrival"), member.alias("last"))
     out, hidden = work_dir(spark, "merge"), spark.createDataFrame([], "key string, hides_ms long")
     write_table(moments, f"{out}/moments")
     if start is not None:
@@ -78,7 +79,8 @@ def merge_hours(spark: SparkSession, path: str, rows: DataFrame, until_ms: int)
             F.col("fingerprint").alias("key"), (F.col("from_ms") - 1).alias("arrival"), F.col("release_ms").alias("release"),
             "members", F.lit(1).cast("long").alias("opened"),
             F.struct(F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), "value", "ts_ms").alias("last"))
-        write_table(held, f"{out}/moments", mode="append")
+        members = members.unionByName(held.select("key", "arrival", "last"))
+        write_table(held.drop("last"), f"{out}/moments", mode="append")
     moments = spark.read.schema(moments.schema).parquet(f"{out}/moments")
     so_far = Window.partitionBy("key", "cycle_no").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     # a key's first cycle is the one that was open before
@@ -89,6 +91,6 @@ def merge_hours(spark: SparkSession, path: str, rows: DataFrame, until_ms: int)
     entries = entries.where(F.col("hides_ms") > F.col("from_ms"))
     if start is not None:
         entries = entries.where(F.col("from_ms") > start)
-    entries = entries.join(moments.select("key", "arrival", "last"), ["key", "arrival"]).select(
+    entries = with_member(entries, members, F.max).select(
         F.col("key").alias("fingerprint"), "from_ms", "last.value", "last.ts_ms", "release_ms", "members", "hides_ms")
     merge.commit(entries, spark, path)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from spark_defer.operators import coalesce, pending_table
+from spark_defer.operators import coalesce, merge, pending_table
 
 HOUR = 3_600_000
 SCHEMA = "fingerprint string, partition int, offset long, arrival_ms long, ts_ms long, release_ms long, value string"
@@ -54,3 +54,10 @@ def test_every_state_of_the_table_can_be_read_back(spark, tmp_path, monkeypatch,
 def test_a_table_without_rows_is_empty(spark, tmp_path):
     pending_table.merge_hours(spark, f"{tmp_path}/t", spark.createDataFrame([], SCHEMA), HOUR)
     assert pending_table.table_at(spark, f"{tmp_path}/t", HOUR).count() == 0 == pending_table.log(spark, f"{tmp_path}/none").count()
+
+
+def test_an_entry_outlasts_one_released_in_the_same_hour(spark, tmp_path):
+    opened = ("a", HOUR, "new", 0, 3 * HOUR, 1, 3 * HOUR)
+    released = ("a", HOUR, "old", 0, HOUR - 5, 2, 5 * HOUR)
+    merge.commit(spark.createDataFrame([opened, released], pending_table.LOG).coalesce(1), spark, f"{tmp_path}/t")
+    assert [(r.value, r.until_ms) for r in pending_table.history(spark, f"{tmp_path}/t", 9 * HOUR).collect()] == [("new", 3 * HOUR)]
