@@ -9,7 +9,7 @@ from spark_defer.functions.payload import with_payload
 from spark_defer.functions.timing import DEFAULT_DELAY_MS
 from spark_defer.operators import emit
 from spark_defer.plans.pending import utc_ms
-from spark_defer.plans.tables import table
+from spark_defer.plans.tables import EMITTED, table
 from spark_defer.session import work_dir
 from spark_defer.sources.keyed_lines import split_keyed_lines, with_line_parts
 from spark_defer.sources.sinks import write_table
@@ -23,10 +23,11 @@ def source_keyed_lines(spark: SparkSession, data_dir: str, ts_ms: int = LOAD_AT)
     return split_keyed_lines(table(spark, data_dir, "keyed_lines"), ts_ms)
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their split parts and payload check; ``reason`` names why a line is rejected."""
+def checked_lines(lines: DataFrame, texts: tuple[str, ...] = ()) -> DataFrame:
+    """Lines with their split parts, payload check and wanted texts; ``reason`` names why a line is rejected."""
     parts = with_line_parts(lines)
-    checked = with_payload(parts.withColumn("_v", F.when(F.col("has_separator") & ~F.col("skipped"), F.col("value"))), "_v")
+    payload = F.when(F.col("has_separator") & ~F.col("skipped"), F.col("value"))
+    checked = with_payload(parts.withColumn("_v", payload), "_v", texts)
     return checked.withColumn(
         "reason",
         F.when(F.col("skipped"), F.lit(None)).when(~F.col("has_separator"), F.lit(NO_SEPARATOR)).otherwise(F.col("reason")),
@@ -54,8 +55,12 @@ def load_lines(spark: SparkSession, lines: DataFrame, ts_ms: int = LOAD_AT,
     ``lines`` holds (file_name, line_no, line). The load time is both the
     records' timestamp and their arrival.
     """
-    c = checked_lines(lines).where(~F.col("skipped"))
+    checked = checked_lines(lines, EMITTED).where(~F.col("skipped")).select(
+        "file_name", "line_no", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason", "key", *EMITTED)
     out = out or work_dir(spark, "keyed-lines-load")
+    # decode once, then fan out to both tables
+    write_table(checked, f"{out}/_checked")
+    c = spark.read.schema(checked.schema).parquet(f"{out}/_checked")
     write_table(c.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"), f"{out}/quarantine")
     valid = c.where(F.col("reason").isNull()).withColumn("ts_ms", F.lit(ts_ms).cast("bigint")).withColumn(
         "arrival_ms", F.lit(ts_ms).cast("bigint"))
