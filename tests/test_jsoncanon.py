@@ -97,3 +97,11 @@ def test_paths():
         ("a", "object"), ("a.b", "array"), ("a.b[*]", "number"), ("a.b[*]", "object"),
         ("a.b[*].c", "null"), ("d", "string"),
     ]
+
+
+def test_writing_a_payload_makes_no_encoder(monkeypatch):
+    def made(*args, **options):
+        raise AssertionError("an encoder was made")
+
+    monkeypatch.setattr(json.JSONEncoder, "__init__", made)
+    assert jc.dump({"b": [1, None], "a": "é"}, False) == '{"a":"é","b":[1,null]}'
